@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.functions.names import clean_name_col, unique_names_col
+from flowsieve.schema import FEATURES
 from flowsieve.session import join_small, table
 
 # Split on commas that are outside double quotes (an even number of quotes follows).
@@ -67,12 +68,17 @@ def headers(lines: DataFrame) -> DataFrame:
     label_pos = F.array_position(
         F.transform("header", lambda n: F.lower(F.trim(n))), F.lit("label")
     )
+    wanted = F.array(*[F.lit(f) for f in FEATURES])
     return h.select(
         "file_name",
         "header",
         F.size("header").alias("n_header"),
         unique_names_col(F.transform("header", clean_name_col)).alias("clean_header"),
         F.when(label_pos > 0, (label_pos - 1).cast("int")).alias("label_position"),
+    ).withColumn(
+        # 1-based position of each model input in this file's cleaned header; 0 if absent.
+        "feature_pos",
+        F.transform(wanted, lambda f: F.array_position(F.col("clean_header"), f).cast("int")),
     )
 
 

@@ -76,3 +76,39 @@ def parse_flows(decoded: DataFrame, keep: list[str] | None = None) -> DataFrame:
         *keep_cols,
         *[F.col("f").getField(raw).alias(clean) for raw, clean in zip(RAW_FEATURE_NAMES, FEATURES)],
     )
+
+
+def to_records(messages: DataFrame, topic: str) -> DataFrame:
+    """Keyless topic records from ``file_name, line_no, payload`` rows; the origin of each
+    record travels in its headers."""
+    return messages.select(
+        F.lit(None).cast("binary").alias("key"),
+        F.col("payload").cast("binary").alias("value"),
+        F.lit(topic).alias("topic"),
+        F.array(
+            F.struct(F.lit("file_name").alias("key"), F.col("file_name").cast("binary").alias("value")),
+            F.struct(F.lit("line_no").alias("key"), F.col("line_no").cast("string").cast("binary").alias("value")),
+        ).alias("headers"),
+    )
+
+
+def publish_messages(messages: DataFrame, target: str, topic: str, fmt: str = "parquet",
+                     options: dict[str, str] | None = None) -> None:
+    """Send one keyless message per row. ``fmt="kafka"`` writes to the broker named in
+    ``options``; otherwise the records are appended to a Parquet copy of the topic."""
+    records = to_records(messages, topic)
+    if fmt == "kafka":
+        records.write.format("kafka").options(**(options or {})).option("topic", topic).save()
+    else:
+        records.write.mode("append").parquet(target)
+
+
+def read_published(spark: SparkSession, target: str) -> DataFrame:
+    """Messages written by :func:`publish_messages`, with their origin decoded."""
+    recs = spark.read.parquet(target)
+    header = lambda k: F.filter("headers", lambda h: h["key"] == k)[0]["value"].cast("string")
+    return recs.select(
+        header("file_name").alias("file_name"),
+        header("line_no").cast("int").alias("line_no"),
+        F.col("value").cast("string").alias("payload"),
+    )
