@@ -120,7 +120,14 @@ def build_pipeline(features: list[str] | None = None, params: ForestParams = For
 
 def fit(train: DataFrame, features: list[str] | None = None,
         params: ForestParams = ForestParams()) -> PipelineModel:
-    """Fit the four stages on training rows (which must hold the features and ``Label``)."""
+    """Fit the four stages on training rows (which must hold the features and ``Label``).
+
+    Raises ``ValueError`` when there is no row to train on (every labelled flow lacks a
+    label or has a null, NaN or infinite feature).
+    """
+    if train.limit(1).count() == 0:
+        raise ValueError("no valid labelled flows to train on: every row lacks a label "
+                         "or has a null, NaN or infinite feature")
     return build_pipeline(features, params).fit(with_class_weights(train))
 
 

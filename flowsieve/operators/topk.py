@@ -29,10 +29,12 @@ def with_position(df: DataFrame, order_by: list[str], name: str = "position") ->
     return df.withColumn(name, F.row_number().over(w).cast("int"))
 
 
-def _top_distinct_per_task(order_by: list[str], n: int):
+def _top_distinct_per_task(order_by: list[str], n: int, keep: str | None):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         top = None
         for pdf in batches:
+            if keep is not None:
+                pdf = pdf[pdf[keep].fillna(False).astype(bool)].drop(columns=[keep])
             cur = pdf if top is None else pd.concat([top, pdf], ignore_index=True)
             cur = cur.drop_duplicates()
             top = cur.sort_values(order_by, ascending=False, kind="mergesort").head(n)
@@ -41,12 +43,16 @@ def _top_distinct_per_task(order_by: list[str], n: int):
     return run
 
 
-def latest_distinct_keys(keys: DataFrame, order_by: list[str], n: int = 100) -> DataFrame:
+def latest_distinct_keys(keys: DataFrame, order_by: list[str], n: int = 100,
+                         keep: str | None = None) -> DataFrame:
     """The ``n`` largest distinct rows of a narrow key table (every column is part of the key).
 
     Each task reduces its rows to its own top ``n`` distinct keys; only those are merged.
+    ``keep`` names a boolean column: rows where it is false are skipped inside the task,
+    so a flag derived from costly parsing is evaluated once per row.
     """
-    per_task = keys.mapInPandas(_top_distinct_per_task(order_by, n), schema=keys.schema)
+    out_schema = keys.drop(keep).schema if keep else keys.schema
+    per_task = keys.mapInPandas(_top_distinct_per_task(order_by, n, keep), schema=out_schema)
     return latest(per_task.dropDuplicates(), order_by, n)
 
 

@@ -13,11 +13,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.functions.jsonenc import encode_pairs, json_number, json_string
+from flowsieve.functions.jsonenc import json_number, json_string
 from flowsieve.functions.numeric import coerce_cell, to_number
 from flowsieve.ml import pipeline as pl
 from flowsieve.schema import FEATURES, LABEL, PREDICTION
-from flowsieve.session import new_run_dir
+from flowsieve.session import materialize, new_run_dir
 from flowsieve.sources import csv_exports as cx
 from flowsieve.sources.messages import publish_messages, read_published
 
@@ -79,8 +79,9 @@ def normalize_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _missing_features(clean_header: Column) -> Column:
+    """Model inputs absent from a cleaned header, in feature order."""
     wanted = F.array(*[F.lit(f) for f in FEATURES])
-    return F.filter(wanted, lambda f: ~F.array_contains(clean_header, f))
+    return F.array_except(wanted, clean_header)
 
 
 def feature_coverage(lines: DataFrame) -> DataFrame:
@@ -105,18 +106,26 @@ def require_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_coverage(_lines(spark, data_dir))
 
 
+def _without_position(arr: Column, position: Column) -> Column:
+    """``arr`` without its element at 0-based ``position`` (unchanged when null)."""
+    return F.when(position.isNull(), arr).otherwise(
+        F.concat(F.slice(arr, 1, position), F.slice(arr, position + 2, F.size(arr) - position - 1))
+    )
+
+
 def _payload(header: Column, cells: Column, label_position: Column) -> Column:
-    """The producer's JSON object for one line, label column removed."""
-    idx = F.sequence(F.lit(0), F.size(header) - 1)
-    kept = F.filter(idx, lambda i: label_position.isNull() | (i != label_position))
-    names = F.transform(kept, lambda i: F.element_at(header, i + 1))
+    """The producer's JSON object for one line, label column removed.
+
+    A cell that reads as a number is written as one; any other cell stays a string.
+    """
+    pairs = _without_position(F.arrays_zip(header.alias("k"), cells.alias("c")), label_position)
 
-    def encode(i):
-        cell = F.element_at(cells, i + 1)
-        num = to_number(cell)
-        return F.when(num.isNotNull(), json_number(num)).otherwise(json_string(cell))
+    def encode(p):
+        num = to_number(p["c"])
+        value = F.when(num.isNotNull(), json_number(num)).otherwise(json_string(p["c"]))
+        return F.concat(json_string(p["k"]), F.lit(":"), value)
 
-    return encode_pairs(names, F.transform(kept, encode))
+    return F.concat(F.lit("{"), F.array_join(F.transform(pairs, encode), ","), F.lit("}"))
 
 
 def publish_flow_files(spark: SparkSession, data_dir: str, topic: str = "netflow-features",
@@ -148,27 +157,25 @@ def _feature_lines(lines: DataFrame) -> DataFrame:
     """Well-formed lines of files that supply every model input, with the 78 features as
     doubles and the label cell when the file has one.
 
-    Feature positions are resolved once per file on the header side; each line then
-    coerces its cells in one array expression and is flagged ``valid`` when all 78 are
-    finite. Columns are expanded only at the end, for the model.
+    Every cell is coerced once, in one array expression; feature positions were resolved
+    once per file on the header side, so picking the 78 features is plain indexing.
+    Lines are flagged ``valid`` when all 78 are finite.
     """
-    wf = cx.well_formed_lines(lines)
+    wf = cx.well_formed_lines(lines).where(~F.array_contains("feature_pos", 0))
     label = F.when(
         F.col("label_position").isNotNull(), F.element_at("cells", F.col("label_position") + 1)
     )
-    numbers = F.transform(
-        "feature_pos", lambda p: F.when(p > 0, to_number(F.element_at("cells", p)))
-    )
-    staged = wf.where(~F.array_contains("feature_pos", 0)).select(
-        "file_name", "line_no",
+    coerced = wf.select(
+        "file_name", "line_no", "feature_pos",
         F.when(label != "", label).alias(LABEL),
         F.col("label_position").isNotNull().alias("labelled"),
-        numbers.alias("x"),
-    ).withColumn("valid", F.forall("x", _finite))
-    return staged.select(
-        "file_name", "line_no", LABEL, "labelled", "valid",
-        *[F.col("x")[i].alias(f) for i, f in enumerate(FEATURES)],
+        F.transform("cells", to_number).alias("nums"),
+    )
+    picked = coerced.select(
+        "file_name", "line_no", LABEL, "labelled",
+        *[F.element_at("nums", F.col("feature_pos")[i]).alias(f) for i, f in enumerate(FEATURES)],
     )
+    return picked.withColumn("valid", F.forall(F.array(*FEATURES), _finite))
 
 
 def score_flow_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,15 +190,19 @@ def score_flow_files(spark: SparkSession, data_dir: str) -> DataFrame:
     coverage = feature_coverage(lines)
     coverage.where(~F.col("ok")).write.parquet(os.path.join(run, "rejected_files"))
     cx.ragged_lines(lines).write.parquet(os.path.join(run, "ragged_lines"))
-    flows = _feature_lines(lines).drop(LABEL, "labelled")
-    flows.where(~F.col("valid")).drop("valid").write.parquet(os.path.join(run, "invalid_flows"))
+    # Lines are parsed once; the valid=false part of this table is the quarantine.
+    flows = materialize(_feature_lines(lines).drop(LABEL, "labelled"), os.path.join(run, "flows"), "valid")
     scored = pl.score(flows.where("valid").drop("valid"), model)
     return scored.select("file_name", "line_no", PREDICTION)
 
 
-def csv_training_rows(lines: DataFrame) -> DataFrame:
-    """Well-formed lines of labelled files that can train: a label and 78 finite features."""
-    return _feature_lines(lines).where(
+def csv_training_rows(lines: DataFrame, path: str) -> DataFrame:
+    """Well-formed lines of labelled files that can train: a label and 78 finite features.
+
+    Lines are parsed once into a table at ``path``, which training then reads repeatedly.
+    """
+    parsed = materialize(_feature_lines(lines), path, "valid")
+    return parsed.where(
         F.col("labelled") & F.col(LABEL).isNotNull() & F.col("valid")
     ).drop("labelled", "valid")
 
@@ -203,11 +214,12 @@ def train_from_csv_exports(spark: SparkSession, data_dir: str,
     Lines with ``line_no % 5 == 0`` are held out; repeated lines count each time. The
     fitted model is saved beside the run.
     """
-    rows = csv_training_rows(_lines(spark, data_dir))
+    run = new_run_dir(spark, "train_from_csv_exports")
+    rows = csv_training_rows(_lines(spark, data_dir), os.path.join(run, "lines"))
     train = rows.where(F.col("line_no") % pl.HOLDOUT_MODULUS != 0)
     held = rows.where(F.col("line_no") % pl.HOLDOUT_MODULUS == 0)
     model = pl.fit(train, params=params)
-    pl.save(model, os.path.join(new_run_dir(spark, "train_from_csv_exports"), "model"))
+    pl.save(model, os.path.join(run, "model"))
     scored = pl.score(held, model)
     return scored.select(
         "file_name", "line_no", LABEL, PREDICTION,

@@ -40,6 +40,8 @@ def work_root(spark: SparkSession) -> str:
             )
         root = tempfile.mkdtemp(prefix="flowsieve-")
         spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(os.path.join(root, "flowsieve", "rdd-checkpoints"))
     return root
 
 
@@ -61,6 +63,23 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     return big.join(small, on, how)
 
 
+def materialize(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` once as Parquet at ``path`` (a run folder) and read it back.
+
+    Used where parsed rows are read several times or filtered on flags derived from
+    costly parsing: later reads start from columns, not from re-parsing, and the lineage
+    ends at a durable table.
+    """
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    out = df.sparkSession.read.parquet(path)
+    if partition_by:
+        out = out.withColumn(partition_by, F.col(partition_by).cast(df.schema[partition_by].dataType))
+    return out
+
+
 def is_finite(c: Column) -> Column:
     """True for a non-null, non-NaN, finite double."""
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))

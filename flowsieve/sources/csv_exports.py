@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.names import clean_name_col, unique_names_col
 from flowsieve.schema import FEATURES
-from flowsieve.session import join_small, table
+from flowsieve.session import join_small, table, work_root
 
 # Split on commas that are outside double quotes (an even number of quotes follows).
 _QUOTED_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -68,17 +68,22 @@ def headers(lines: DataFrame) -> DataFrame:
     label_pos = F.array_position(
         F.transform("header", lambda n: F.lower(F.trim(n))), F.lit("label")
     )
-    wanted = F.array(*[F.lit(f) for f in FEATURES])
-    return h.select(
+    resolved = h.select(
         "file_name",
         "header",
         F.size("header").alias("n_header"),
         unique_names_col(F.transform("header", clean_name_col)).alias("clean_header"),
         F.when(label_pos > 0, (label_pos - 1).cast("int")).alias("label_position"),
-    ).withColumn(
+    )
+    # Headers are one row per file, but cleaning them is costly: materialize them once
+    # (a reliable checkpoint in the shared folder) so later filters and lookups read the
+    # result instead of re-deriving it per data line.
+    work_root(lines.sparkSession)
+    resolved = resolved.checkpoint(eager=True)
+    return resolved.withColumn(
         # 1-based position of each model input in this file's cleaned header; 0 if absent.
         "feature_pos",
-        F.transform(wanted, lambda f: F.array_position(F.col("clean_header"), f).cast("int")),
+        F.array(*[F.array_position("clean_header", F.lit(f)).cast("int") for f in FEATURES]),
     )
 
 
