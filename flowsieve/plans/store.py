@@ -54,6 +54,42 @@ SELECT DISTINCT _id AS event_id, clusterTime AS cluster_time, documentKey._id AS
 FROM store_changes WHERE operationType = 'insert'
 """
 
+# Reference SQL (DuckDB) for the documents carried by change events, repeats once.
+UNWRAP_CHANGE_DOCUMENTS_SQL = """
+SELECT DISTINCT _id AS event_id, operationType AS operation, fullDocument._id AS doc_id,
+       fullDocument.Destination_Port AS Destination_Port, fullDocument.Flow_Duration AS Flow_Duration,
+       fullDocument.Total_Fwd_Packets AS Total_Fwd_Packets,
+       fullDocument.Total_Backward_Packets AS Total_Backward_Packets,
+       fullDocument.Fwd_Header_Length AS Fwd_Header_Length,
+       fullDocument.Bwd_Header_Length AS Bwd_Header_Length,
+       fullDocument.Fwd_Packets_s AS Fwd_Packets_s, fullDocument.Bwd_Packets_s AS Bwd_Packets_s,
+       fullDocument.prediction AS prediction
+FROM store_changes WHERE fullDocument IS NOT NULL
+"""
+
+# Reference SQL (DuckDB) for collapsing replayed copies: group on every feature and the
+# prediction, keep the smallest id. The column list follows the schema.
+DEDUPE_REPLAYED_PREDICTIONS_SQL = (
+    "SELECT min(_id) AS _id, count(*) AS copies, "
+    + ", ".join(SUMMARY_FIELDS)
+    + " FROM prediction_docs GROUP BY "
+    + ", ".join(FEATURES + [PREDICTION])
+)
+
+# Reference SQL (DuckDB) for the store with partial records from insert events appended.
+APPEND_PARTIAL_RECORDS_SQL = """
+WITH ev AS (SELECT DISTINCT ON (_id) * FROM store_changes),
+ins AS (SELECT * FROM ev WHERE operationType = 'insert' AND fullDocument IS NOT NULL),
+firsts AS (SELECT fullDocument._id AS _id, arg_min(fullDocument, (clusterTime, _id)) AS d
+           FROM ins GROUP BY 1),
+new AS (SELECT * FROM firsts WHERE _id NOT IN (SELECT _id FROM prediction_docs))
+SELECT _id, """ + ", ".join(SUMMARY_FIELDS) + ", " + " AND ".join(
+    f"{c} IS NULL" for c in FEATURES if c not in SUMMARY_FEATURES
+) + """ AS partial FROM prediction_docs
+UNION ALL
+SELECT _id, """ + ", ".join(f"d.{c} AS {c}" for c in SUMMARY_FIELDS) + """, TRUE AS partial FROM new
+"""
+
 
 def read_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "prediction_docs")
