@@ -19,6 +19,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -128,7 +129,14 @@ def fit(train: DataFrame, features: list[str] | None = None,
     if train.limit(1).count() == 0:
         raise ValueError("no valid labelled flows to train on: every row lacks a label "
                          "or has a null, NaN or infinite feature")
-    return build_pipeline(features, params).fit(with_class_weights(train))
+    # The indexer, the scaler and the forest each pass over the input; keep the weighted
+    # rows for the fit instead of re-deriving them (de-duplication, validity, weights)
+    # every pass. Lost blocks are recomputed from the lineage.
+    weighted = with_class_weights(train).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return build_pipeline(features, params).fit(weighted)
+    finally:
+        weighted.unpersist()
 
 
 def save(model: PipelineModel, path: str) -> str:

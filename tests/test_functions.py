@@ -34,7 +34,7 @@ def test_unique_names_resolve_collisions_by_position():
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.sampled_from(["a b", "a_b", "A/B", "a.b", "a_b_1", " x", "x", "X ", "a b_1"]),
                 min_size=1, max_size=8))
-def test_unique_names_column_matches_driver_rule(spark, names):
+def test_unique_names_column_matches_python_rule(spark, names):
     df = spark.createDataFrame([(names,)], "h array<string>")
     from flowsieve.functions.names import clean_name_col
     got = df.select(unique_names_col(F.transform("h", clean_name_col)).alias("u")).first()["u"]

@@ -88,3 +88,18 @@ def test_drop_vector_columns(spark, sf):
     assert cols.pop("offset") == "bigint" and cols.pop("timestamp") == "timestamp"
     assert cols.pop("prediction") == "double" and len(cols) == 78
     assert set(cols.values()) == {"double"}
+
+
+def test_sensor_verdict_summary(spark, sf, distinct_messages):
+    rows = messages.sensor_verdict_summary(spark, sf).collect()
+    valid = [r for r in distinct_messages.values() if _bad(python_features(r.value)) == 0]
+    assert sum(r.flows for r in rows) == len(valid)
+    per_sensor = {}
+    for m in valid:
+        s = None if m.key is None else bytes(m.key).decode("utf-8")
+        per_sensor[s] = per_sensor.get(s, 0) + 1
+    got = {}
+    for r in rows:
+        got[r.sensor] = got.get(r.sensor, 0) + r.flows
+        assert 0 <= r.malicious <= r.flows and r.malicious_share == pytest.approx(r.malicious / r.flows)
+    assert got == per_sensor
