@@ -230,13 +230,19 @@ def apply_store_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     Events apply in ``(clusterTime, _id)`` order. A document's base is its last insert,
     replace or delete (or its exported state); updates after that base change single
     fields. Both steps are per-document aggregations that combine map-side, so a
-    document with a very long history is not gathered into one task. The merged store
-    is written as a new table version.
+    document with a very long history is not gathered into one task, and only documents
+    named by some event take part in them. The merged store is written as a new table
+    version.
     """
-    store = read_store(spark, data_dir)
+    full_store = read_store(spark, data_dir).select("_id", *SUMMARY_FIELDS)
     ev = distinct_events(read_changes(spark, data_dir)).withColumn(
         "ord", F.struct(F.col("clusterTime"), F.col("_id"))
     ).withColumn("doc_id", F.col("documentKey._id"))
+    # Only documents named by an event are re-derived; the rest of the store passes
+    # through unchanged (an anti-join that broadcasts the touched ids when they are few).
+    touched = ev.select(F.col("doc_id").alias("_id")).distinct()
+    untouched = join_small(full_store, touched, "_id", "left_anti")
+    store = join_small(full_store, touched, "_id", "left_semi")
     origin = F.struct(
         F.to_timestamp(F.lit("0001-01-01 00:00:00")).alias("clusterTime"), F.lit("").alias("_id")
     )
@@ -273,5 +279,5 @@ def apply_store_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         ],
     )
     path = os.path.join(new_run_dir(spark, "apply_store_changes"), "store")
-    merged.write.parquet(path)
+    merged.unionByName(untouched).write.parquet(path)
     return spark.read.parquet(path)
