@@ -1,0 +1,96 @@
+"""DataFrame-level operators for flow files and streams read with Spark's own readers.
+
+These are the same steps the table jobs run, for users whose flows arrive as CSV files or
+on a live topic: read CSV with verbatim headers, drop the label column by position,
+coerce cells, encode producer messages, flatten parsed payloads, and project summaries.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from flowsieve.functions.jsonenc import encode_struct
+from flowsieve.functions.numeric import to_number
+from flowsieve.schema import SUMMARY_FIELDS
+
+CORRUPT = "_corrupt_record"
+
+
+def read_flow_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read flow CSV files: header names kept verbatim, every cell as text, no inference.
+
+    Rows whose cell count differs from the header keep their text in ``_corrupt_record``
+    so they can be quarantined; the other rows have it null.
+    """
+    header = spark.read.option("header", False).csv(path).first()
+    names = [c if c is not None else f"_c{i}" for i, c in enumerate(header)] if header else []
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names]
+                          + [T.StructField(CORRUPT, T.StringType())])
+    return (
+        spark.read.option("header", True).option("enforceSchema", True)
+        .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .schema(schema).csv(path)
+    )
+
+
+def drop_label(df: DataFrame) -> DataFrame:
+    """Drop the first column whose trimmed, lower-cased name is ``label``, by position."""
+    cols = df.columns
+    for i, c in enumerate(cols):
+        if c.strip().lower() == "label":
+            keep = [j for j in range(len(cols)) if j != i]
+            renamed = df.toDF(*[f"_{j}" for j in range(len(cols))])
+            return renamed.select([F.col(f"_{j}").alias(cols[j]) for j in keep])
+    return df
+
+
+def coerce_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Cells that read as numbers become doubles; others become null."""
+    cols = columns or [c for c in df.columns if c != CORRUPT]
+    return df.select([to_number(F.col(f"`{c}`")).alias(c) if c in cols else F.col(f"`{c}`") for c in df.columns])
+
+
+def encode_messages(df: DataFrame) -> DataFrame:
+    """One keyless message per row: the row as a JSON object keyed by its column names."""
+    payload = encode_struct([(c, F.col(f"`{c}`")) for c in df.columns if c != CORRUPT])
+    return df.select(F.lit(None).cast("binary").alias("key"), payload.cast("binary").alias("value"))
+
+
+def flatten(df: DataFrame, column: str) -> DataFrame:
+    """Promote the fields of a struct column to top-level columns."""
+    return df.select(f"{column}.*")
+
+
+def predictions_only(df: DataFrame) -> DataFrame:
+    return df.select("prediction")
+
+
+def project_or_null(df: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Exactly ``fields`` in order; a field the frame lacks becomes a null double."""
+    wanted = fields or SUMMARY_FIELDS
+    present = set(df.columns)
+    return df.select([F.col(f) if f in present else F.lit(None).cast("double").alias(f) for f in wanted])
+
+
+def inserts_only(changes: DataFrame) -> DataFrame:
+    return changes.where(F.col("operationType") == "insert")
+
+
+def changed_rows(changes: DataFrame) -> DataFrame:
+    """The document carried by each change event, as flat columns."""
+    return changes.where(F.col("fullDocument").isNotNull()).select("fullDocument.*")
+
+
+def console_sink(sdf: DataFrame, checkpoint: str, rows: int = 10, every: str = "5 seconds",
+                 name: str = "console_fallback") -> StreamingQuery:
+    """Print up to ``rows`` full rows per batch, with a checkpoint of its own."""
+    return (
+        sdf.writeStream.outputMode("append").format("console")
+        .option("truncate", False).option("numRows", rows)
+        .option("checkpointLocation", checkpoint)
+        .trigger(processingTime=every).queryName(name).start()
+    )

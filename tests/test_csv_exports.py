@@ -4,7 +4,6 @@ import json
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from flowsieve.functions.names import unique_clean_names
 from flowsieve.plans import csv_exports as jobs

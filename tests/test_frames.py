@@ -1,0 +1,35 @@
+"""DataFrame-level operators on small files and rows built here, odd ones included."""
+
+import math
+import os
+import tempfile
+
+from flowsieve.operators import frames
+
+
+def test_csv_files_drop_label_and_coerce(spark):
+    folder = tempfile.mkdtemp(prefix="flowsieve-csv-")
+    with open(os.path.join(folder, "flows.csv"), "w") as fh:
+        fh.write(" Destination Port,Flow Bytes/s, Label,label\n")
+        fh.write("80, 2.5 ,BENIGN,x\n")
+        fh.write("443,NaN,\"Scan, slow\",y\n")
+        fh.write("53,1_000,FLOOD\n")
+    df = frames.read_flow_csv_files(spark, folder)
+    assert df.columns[:4] == [" Destination Port", "Flow Bytes/s", " Label", "label"]
+    rows = df.collect()
+    assert [r[frames.CORRUPT] is not None for r in rows] == [False, False, True]
+    assert rows[1][" Label"] == "Scan, slow" and rows[0]["Flow Bytes/s"] == " 2.5 "
+    kept = frames.drop_label(df.where(f"{frames.CORRUPT} IS NULL").drop(frames.CORRUPT))
+    assert kept.columns == [" Destination Port", "Flow Bytes/s", "label"]
+    nums = frames.coerce_numeric(kept, [" Destination Port", "Flow Bytes/s"]).collect()
+    assert nums[0]["Flow Bytes/s"] == 2.5 and math.isnan(nums[1]["Flow Bytes/s"])
+    msg = frames.encode_messages(kept.select(" Destination Port")).first()
+    assert msg.key is None and bytes(msg.value).decode() == '{" Destination Port":"80"}'
+
+
+def test_projections(spark):
+    df = spark.createDataFrame([(1.0, 0.0)], "Destination_Port double, prediction double")
+    out = frames.project_or_null(df)
+    assert out.columns[0] == "Destination_Port" and out.columns[-1] == "prediction"
+    assert out.first()["Flow_Duration"] is None
+    assert frames.predictions_only(df).columns == ["prediction"]
