@@ -84,9 +84,9 @@ def _missing_features(clean_header: Column) -> Column:
     return F.array_except(wanted, clean_header)
 
 
-def feature_coverage(lines: DataFrame) -> DataFrame:
+def feature_coverage(lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """Per file, the model inputs its cleaned header lacks (case-sensitive, in order)."""
-    h = cx.headers(lines)
+    h = cx.headers(lines) if heads is None else heads
     return h.select("file_name", _missing_features(F.col("clean_header")).alias("missing")).select(
         "file_name", "missing", (F.size("missing") == 0).alias("ok")
     )
@@ -153,7 +153,7 @@ def _finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
-def _feature_lines(lines: DataFrame) -> DataFrame:
+def _feature_lines(lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """Well-formed lines of files that supply every model input, with the 78 features as
     doubles and the label cell when the file has one.
 
@@ -161,7 +161,7 @@ def _feature_lines(lines: DataFrame) -> DataFrame:
     once per file on the header side, so picking the 78 features is plain indexing.
     Lines are flagged ``valid`` when all 78 are finite.
     """
-    wf = cx.well_formed_lines(lines).where(~F.array_contains("feature_pos", 0))
+    wf = cx.well_formed_lines(lines, heads).where(~F.array_contains("feature_pos", 0))
     label = F.when(
         F.col("label_position").isNotNull(), F.element_at("cells", F.col("label_position") + 1)
     )
@@ -187,11 +187,11 @@ def score_flow_files(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "score_flow_files")
     lines = _lines(spark, data_dir)
     model, _ = pl.trained_model(spark, data_dir)
-    coverage = feature_coverage(lines)
-    coverage.where(~F.col("ok")).write.parquet(os.path.join(run, "rejected_files"))
-    cx.ragged_lines(lines).write.parquet(os.path.join(run, "ragged_lines"))
+    heads = cx.headers(lines)
+    feature_coverage(lines, heads).where(~F.col("ok")).write.parquet(os.path.join(run, "rejected_files"))
+    cx.ragged_lines(lines, heads).write.parquet(os.path.join(run, "ragged_lines"))
     # Lines are parsed once; the valid=false part of this table is the quarantine.
-    flows = materialize(_feature_lines(lines).drop(LABEL, "labelled"), os.path.join(run, "flows"), "valid")
+    flows = materialize(_feature_lines(lines, heads).drop(LABEL, "labelled"), os.path.join(run, "flows"), "valid")
     scored = pl.score(flows.where("valid").drop("valid"), model)
     return scored.select("file_name", "line_no", PREDICTION)
 

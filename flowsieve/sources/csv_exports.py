@@ -99,20 +99,24 @@ def data_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def lines_with_headers(lines: DataFrame) -> DataFrame:
-    """Data lines joined to their file's header, with a ``well_formed`` flag."""
-    return join_small(data_lines(lines), headers(lines), "file_name").withColumn(
+def lines_with_headers(lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
+    """Data lines joined to their file's header, with a ``well_formed`` flag.
+
+    ``heads`` is the result of :func:`headers` when the caller already has it.
+    """
+    h = headers(lines) if heads is None else heads
+    return join_small(data_lines(lines), h, "file_name").withColumn(
         "well_formed", F.col("n_cells") == F.col("n_header")
     )
 
 
-def well_formed_lines(lines: DataFrame) -> DataFrame:
-    return lines_with_headers(lines).where("well_formed").drop("well_formed")
+def well_formed_lines(lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
+    return lines_with_headers(lines, heads).where("well_formed").drop("well_formed")
 
 
-def ragged_lines(lines: DataFrame) -> DataFrame:
+def ragged_lines(lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """Data lines whose cell count differs from their header's, with where they came from."""
-    return lines_with_headers(lines).where(~F.col("well_formed")).select(
+    return lines_with_headers(lines, heads).where(~F.col("well_formed")).select(
         "file_name",
         "line_no",
         F.col("n_header").alias("expected"),
