@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -140,7 +142,8 @@ def fit(train: DataFrame, features: list[str] | None = None,
 
 
 def save(model: PipelineModel, path: str) -> str:
-    model.write().overwrite().save(path)
+    """Save to a new folder; an existing folder is never replaced."""
+    model.write().save(path)
     return path
 
 
@@ -202,8 +205,8 @@ def require_features(df: DataFrame, model: PipelineModel) -> DataFrame:
     return df
 
 
-# Fitted models of this process, by training input and settings.
-_MODELS: dict[tuple, PipelineModel] = {}
+# Fitted models of this process (and where they are saved), by training input and settings.
+_MODELS: dict[str, tuple[PipelineModel, str]] = {}
 
 
 def _fingerprint(spark: SparkSession, path: str) -> str:
@@ -218,36 +221,39 @@ def _fingerprint(spark: SparkSession, path: str) -> str:
 
 def model_dir(spark: SparkSession, key: str) -> str:
     digest = hashlib.sha1(key.encode()).hexdigest()[:16]
-    return os.path.join(work_root(spark), "flowsieve", "models", digest)
+    return os.path.join(work_root(spark), "flowsieve", "forests", digest)
 
 
 def trained_model(spark: SparkSession, data_dir: str,
                   params: ForestParams = ForestParams()) -> tuple[PipelineModel, str]:
     """The model trained on ``labelled_flows`` of ``data_dir``, and where it is saved.
 
-    Trains once per input and settings: a model saved earlier for the same table
-    content is loaded instead of refitted, as the scoring jobs do at start-up.
+    Trains once per input content and settings: the newest complete model saved earlier
+    for the same table content is loaded instead of refitted, as the scoring jobs do at
+    start-up. Each fit is saved to a folder of its own.
     """
     key = f"labelled_flows|{_fingerprint(spark, table_path(data_dir, 'labelled_flows'))}|{params}"
-    path = model_dir(spark, key)
-    cached = _MODELS.get((key, path))
+    base = model_dir(spark, key)
+    cached = _MODELS.get(key)
     if cached is not None:
-        return cached, path
-    model = None
-    if os.path.isdir(path) or _exists(spark, os.path.join(path, "metadata")):
+        return cached
+    for candidate in sorted(_subfolders(spark, base), reverse=True):
         try:
-            model = load(path)
+            found = (load(candidate), candidate)
         except Exception:
-            model = None
-    if model is None:
-        model = fit(training_rows(table(spark, data_dir, "labelled_flows")), params=params)
-        save(model, path)
-    _MODELS[(key, path)] = model
+            continue
+        _MODELS[key] = found
+        return found
+    model = fit(training_rows(table(spark, data_dir, "labelled_flows")), params=params)
+    path = save(model, os.path.join(base, f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"))
+    _MODELS[key] = (model, path)
     return model, path
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _subfolders(spark: SparkSession, path: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().toString() for st in fs.listStatus(hpath) if st.isDirectory()]
