@@ -3,17 +3,12 @@
 ``latest`` is a plain ``orderBy(...).limit(n)``, which Spark plans as a per-task top-k
 followed by one small merge (``TakeOrderedAndProject``), with no full shuffle.
 
-``latest_distinct`` is the same question when rows may repeat: each task keeps its own
-top ``n`` *distinct* keys, so at most ``n`` keys per task travel to the final merge. This
-is exact: a key among the global top ``n`` distinct keys is among the top ``n`` distinct
-keys of every task that holds it.
+``latest_distinct_keys`` is the same question when rows may repeat; it widens the
+per-task top-k until enough distinct keys are in hand.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,31 +24,39 @@ def with_position(df: DataFrame, order_by: list[str], name: str = "position") ->
     return df.withColumn(name, F.row_number().over(w).cast("int"))
 
 
-def _top_distinct_per_task(order_by: list[str], n: int, keep: str | None):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        top = None
-        for pdf in batches:
-            if keep is not None:
-                pdf = pdf[pdf[keep].fillna(False).astype(bool)].drop(columns=[keep])
-            cur = pdf if top is None else pd.concat([top, pdf], ignore_index=True)
-            cur = cur.drop_duplicates()
-            top = cur.sort_values(order_by, ascending=False, kind="mergesort").head(n)
-        if top is not None:
-            yield top
-    return run
+# Most rows a top-k round may bring to the driver before the exact distributed path
+# (de-duplicate, then top-k) takes over.
+MAX_TAKE = 100_000
 
 
 def latest_distinct_keys(keys: DataFrame, order_by: list[str], n: int = 100,
                          keep: str | None = None) -> DataFrame:
     """The ``n`` largest distinct rows of a narrow key table (every column is part of the key).
 
-    Each task reduces its rows to its own top ``n`` distinct keys; only those are merged.
-    ``keep`` names a boolean column: rows where it is false are skipped inside the task,
-    so a flag derived from costly parsing is evaluated once per row.
+    ``keep`` names a boolean column; only rows where it is true count. Rows are taken
+    newest first with a per-task top-k (``TakeOrderedAndProject``, no shuffle): ``m``
+    rows at a time, doubling ``m`` until they hold ``n`` distinct kept keys or every kept
+    row has been seen. That is exact: a key outside the first ``m`` rows ranks below all
+    of them. The flag is only sorted on, never filtered, so a flag derived from costly
+    parsing is evaluated once per row. Beyond ``MAX_TAKE`` rows the exact distributed
+    path takes over.
     """
-    out_schema = keys.drop(keep).schema if keep else keys.schema
-    per_task = keys.mapInPandas(_top_distinct_per_task(order_by, n, keep), schema=out_schema)
-    return latest(per_task.dropDuplicates(), order_by, n)
+    spark = keys.sparkSession
+    cols = [c for c in keys.columns if c != keep]
+    flag = [F.col(keep).desc_nulls_last()] if keep else []
+    ordering = flag + [F.col(c).desc() for c in order_by]
+    m = 2 * n
+    while m <= MAX_TAKE:
+        top = keys.orderBy(*ordering).limit(m).collect()
+        kept = [r for r in top if keep is None or r[keep]]
+        distinct = list(dict.fromkeys(tuple(r[c] for c in cols) for r in kept))
+        if len(distinct) >= n or len(top) < m or len(kept) < len(top):
+            schema = keys.select(*cols).schema
+            return spark.createDataFrame(distinct[:n], schema)
+        m *= 2
+    deduped = keys.dropDuplicates()
+    top = deduped.orderBy(*ordering).limit(n)
+    return (top.where(F.col(keep)) if keep else top).select(*cols)
 
 
 def order_key_floor(keys: DataFrame, col: str) -> Column | None:
