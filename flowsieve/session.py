@@ -18,6 +18,19 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the session's parallelism when it has fewer partitions.
+
+    A table stored as a few large row groups scans as a few tasks; costly parsing after
+    the scan would then use only that many cores. Inputs with enough partitions (any
+    large table of many files) pass through without a shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 

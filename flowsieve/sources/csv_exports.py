@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.names import clean_name_col, unique_names_col
 from flowsieve.schema import FEATURES
-from flowsieve.session import join_small, table, work_root
+from flowsieve.session import join_small, spread, table, work_root
 
 # Split on commas that are outside double quotes (an even number of quotes follows).
 _QUOTED_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
 def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "flow_csv_lines")
+    """The exported lines, spread over the cluster for splitting and coercion."""
+    return spread(table(spark, data_dir, "flow_csv_lines"))
 
 
 def _strip_line(text: Column) -> Column:

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.schema import FEATURES, MESSAGE_KEY, MESSAGE_SCHEMA, RAW_FEATURE_NAMES, raw_flow_schema
-from flowsieve.session import table, table_path
+from flowsieve.session import spread, table, table_path
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported topic as a batch table."""
-    return table(spark, data_dir, "flow_messages")
+    """The exported topic as a batch table, spread over the cluster for parsing."""
+    return spread(table(spark, data_dir, "flow_messages"))
 
 
 def stream_messages(spark: SparkSession, source: str, fmt: str = "parquet",
