@@ -25,6 +25,34 @@ from flowsieve.session import new_run_dir, table
 SAFE_LABEL = "BENIGN"
 QUANTILE_BINS = 32
 
+# Reference SQL (DuckDB) over a view named labelled_flows: the training rows are distinct
+# flows with a label, all 78 features finite, and flow_uid % 5 <> 0.
+TRAINING_ROWS_SQL = (
+    "WITH d AS (SELECT DISTINCT ON (flow_uid) * FROM labelled_flows), "
+    "t AS (SELECT * FROM d WHERE Label IS NOT NULL AND flow_uid % 5 <> 0 AND "
+    + " AND ".join(f"isfinite({c})" for c in FEATURES) + ") "
+)
+
+# Training labels by falling count, ties in code-point order, numbered from 0.
+FIT_LABEL_INDEX_SQL = TRAINING_ROWS_SQL + (
+    "SELECT Label AS label, count(*) AS rows, "
+    "CAST(row_number() OVER (ORDER BY count(*) DESC, Label) - 1 AS DOUBLE) AS label_index "
+    "FROM t GROUP BY Label"
+)
+
+# Balanced weight N / (K * n) per training label.
+CLASS_WEIGHTS_SQL = TRAINING_ROWS_SQL + (
+    "SELECT Label AS label, count(*) AS rows, "
+    "(SELECT count(*) FROM t) / ((SELECT count(DISTINCT Label) FROM t) * count(*)) AS weight "
+    "FROM t GROUP BY Label"
+)
+
+# Sample standard deviation of each feature over the training rows.
+FEATURE_STD_DEVS_SQL = TRAINING_ROWS_SQL + " UNION ALL ".join(
+    f"SELECT {i} AS position, '{c}' AS feature, stddev_samp({c}) AS std FROM t"
+    for i, c in enumerate(FEATURES)
+)
+
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "labelled_flows")

@@ -12,34 +12,22 @@ from flowsieve.schema import FEATURES, RAW_FEATURE_NAMES
 
 from compare import assert_same
 
-TRAIN = (
-    "WITH d AS (SELECT DISTINCT ON (flow_uid) * FROM labelled_flows), "
-    "t AS (SELECT * FROM d WHERE Label IS NOT NULL AND flow_uid % 5 <> 0 AND "
-    + " AND ".join(f"isfinite({c})" for c in FEATURES) + ") "
-)
+TRAIN = training.TRAINING_ROWS_SQL
 
 
 def test_fit_label_index(spark, sf, duck):
-    sql = TRAIN + ("SELECT Label AS label, count(*) AS rows, "
-                   "CAST(row_number() OVER (ORDER BY count(*) DESC, Label) - 1 AS DOUBLE) AS label_index "
-                   "FROM t GROUP BY Label")
-    assert_same(training.fit_label_index(spark, sf), duck, sql)
+    assert_same(training.fit_label_index(spark, sf), duck, training.FIT_LABEL_INDEX_SQL)
 
 
 def test_class_weights(spark, sf, duck):
-    sql = TRAIN + ("SELECT Label AS label, count(*) AS rows, "
-                   "(SELECT count(*) FROM t) / ((SELECT count(DISTINCT Label) FROM t) * count(*)) AS weight "
-                   "FROM t GROUP BY Label")
     df = training.class_weights(spark, sf)
-    assert_same(df, duck, sql)
+    assert_same(df, duck, training.CLASS_WEIGHTS_SQL)
     n = duck.execute(TRAIN + "SELECT count(*) FROM t").fetchone()[0]
     assert abs(df.agg(F.sum(F.col("rows") * F.col("weight"))).first()[0] - n) < 1e-6
 
 
 def test_feature_std_devs(spark, sf, duck):
-    sql = TRAIN + " UNION ALL ".join(
-        f"SELECT {i} AS position, '{c}' AS feature, stddev_samp({c}) AS std FROM t" for i, c in enumerate(FEATURES))
-    assert_same(training.feature_std_devs(spark, sf), duck, sql)
+    assert_same(training.feature_std_devs(spark, sf), duck, training.FEATURE_STD_DEVS_SQL)
 
 
 def test_apply_label_index_and_weights(spark, sf):
