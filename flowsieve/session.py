@@ -42,19 +42,18 @@ def work_root(spark: SparkSession) -> str:
     such setting gets a private temporary folder, since a machine-local folder is
     not visible to executors on a cluster.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder shared by the cluster; "
                 "jobs keep models, stores and stream checkpoints there"
             )
-        root = tempfile.mkdtemp(prefix="flowsieve-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "flowsieve", "rdd-checkpoints"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="flowsieve-"))
+        root = context.getCheckpointDir()  # later calls find it here
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(os.path.join(root, "flowsieve", "rdd-checkpoints"))
     return root
 
 
