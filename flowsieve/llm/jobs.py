@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.llm import decontamination, near_duplicates
+from flowsieve.llm import credentials, decontamination, near_duplicates, personal_data
 from flowsieve.session import table
 
 
@@ -22,3 +22,17 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints chain together within three bits."""
     found = near_duplicates.near_duplicate_groups(table(spark, data_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passwords, keys and tokens in documents, with those that one source alone holds."""
+    found = credentials.find_secrets(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base", 256).alias("base_sha256"),
+                        F.col("all").alias("spans"), "n_live", "n_copied")
+
+
+def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses, cards, phone numbers and identifiers that their contexts give away."""
+    found = personal_data.find_personal_data(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"),
+                        F.col("all").alias("spans"))
