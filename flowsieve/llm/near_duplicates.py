@@ -93,7 +93,8 @@ def _maybe_near(prints: DataFrame, radius: int) -> DataFrame:
     halves = halves.select("fingerprint", "side", "half", F.explode(masks).alias("mask")).select(
         "fingerprint", "side", F.col("half").bitwiseXOR(F.col("mask")).alias("half"))
     shared = halves.groupBy("side", "half").agg(F.count("*").alias("n")).where("n > 1").select("side", "half")
-    return halves.join(shared, ["side", "half"]).select("fingerprint").distinct()
+    # Spark guesses an exploded table's size from what it was before; never broadcast one.
+    return halves.join(shared.hint("merge"), ["side", "half"]).select("fingerprint").distinct()
 
 
 def near_fingerprints(prints: DataFrame, radius: int, folder: str) -> DataFrame:
@@ -106,7 +107,7 @@ def near_fingerprints(prints: DataFrame, radius: int, folder: str) -> DataFrame:
     variants = near.select("fingerprint", F.posexplode(masks).alias("place", "mask")).select(
         "fingerprint", "place", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant"))
     centres = variants.where(F.col("place") < inner).groupBy("variant").agg(F.min("fingerprint").alias("v"))
-    return variants.join(centres, "variant").where("fingerprint != v").select(F.col("fingerprint").alias("u"), "v")
+    return variants.join(centres.hint("merge"), "variant").where("fingerprint != v").select(F.col("fingerprint").alias("u"), "v")
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", shingle: int = SHINGLE_WORDS, radius: int = RADIUS_BITS) -> DataFrame:
