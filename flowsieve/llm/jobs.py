@@ -2,11 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.llm import credentials, decontamination, near_duplicates, personal_data
-from flowsieve.session import table
+from flowsieve.llm import (
+    credentials,
+    decontamination,
+    fingerprints,
+    language_id,
+    near_duplicates,
+    packing,
+    personal_data,
+    warc,
+)
+from flowsieve.session import materialize, new_run_dir, table
+
+
+RANK_FILE = "byte_bpe_50k.tiktoken"
+
+
+def _fold(doc_id: str, folds: int) -> Column:
+    """A fold, 0 to ``folds - 1``, that depends on the document's id alone."""
+    return F.crc32(F.col(doc_id).cast("string")) % folds
+
+
+def _hex(fingerprint: str) -> Column:
+    return F.lower(F.lpad(F.hex(fingerprint), 16, "0")).alias(fingerprint)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +44,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints chain together within three bits."""
     found = near_duplicates.near_duplicate_groups(table(spark, data_dir, "documents"))
-    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    return found.select("doc_id", _hex("fingerprint"), "component_id")
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +59,45 @@ def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     found = personal_data.find_personal_data(table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"),
                         F.col("all").alias("spans"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 1,024 tokens.
+
+    The tokenizer's rank file is that in the folder ``TOKENIZER_DIR`` unless given.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
+    return packing.pack_documents(table(spark, data_dir, "documents"), tokenizer)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    docs = table(spark, data_dir, "documents")
+    held_out = F.coalesce(_fold("doc_id", 5) == 0, F.lit(False))
+    samples = language_id.sample_languages(docs.where(~held_out))
+    return language_id.identify_languages(docs, samples).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def edited_document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How alike each document is to its half-overwritten self and to the next document.
+
+    For documents whose id is divisible by 100 also how many others have a near fingerprint.
+    """
+    found = fingerprints.edited_fingerprints(table(spark, data_dir, "documents"))
+    found = materialize(found, new_run_dir(spark, "edited_fingerprints"))
+    asked = F.col("doc_id") % 100 == 0
+    near = fingerprints.count_near(found.where(asked), found).select(F.col("fingerprint").alias("near_to"), (F.col("n_near") - 1).alias("n_near"))
+    return found.join(near, (F.col("fingerprint") == F.col("near_to")) & asked, "left").select(
+        "doc_id", "n_chars", "edited_sha256", _hex("fingerprint"), _hex("edited_fingerprint"),
+        fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+        fingerprints.likeness("fingerprint", "next_fingerprint").alias("near_next"), "n_near")
+
+
+def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page with each payload stored once, and read the archive back."""
+    folder = new_run_dir(spark, "web_archive")
+    warc.write_archive(table(spark, data_dir, "pages"), folder)
+    payloads = warc.read_payloads(spark, folder).select(
+        "key", F.octet_length("payload").cast("long").alias("payload_bytes"), warc.base32_sha1("payload").alias("payload_digest"))
+    return warc.read_headers(spark, folder).join(payloads, "key").select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
