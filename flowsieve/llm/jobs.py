@@ -20,7 +20,9 @@ from flowsieve.llm import (
 from flowsieve.session import materialize, new_run_dir, table
 
 
-RANK_FILE = "byte_bpe_50k.tiktoken"
+def rank_file() -> str:
+    """The tokenizer's ranks, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def _fold(doc_id: str, folds: int) -> Column:
@@ -61,13 +63,9 @@ def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.col("all").alias("spans"))
 
 
-def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """Where each document's tokens lie in training sequences of 1,024 tokens.
-
-    The tokenizer's rank file is that in the folder ``TOKENIZER_DIR`` unless given.
-    """
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
-    return packing.pack_documents(table(spark, data_dir, "documents"), tokenizer)
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 1,024 tokens."""
+    return packing.pack_documents(table(spark, data_dir, "documents"), rank_file())
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

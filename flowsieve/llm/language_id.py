@@ -8,6 +8,7 @@ language that needs the fewest, weighed by the information in a phrase, wins.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from flowsieve.llm.words import blocks
 
 # The classifier is fitted on a sample: so many letters and so many documents a language at most.
-SAMPLE_BYTES = 40_000
+SAMPLE_BYTES = 30_000
 SAMPLE_DOCUMENTS = 300
 UNKNOWN = "und"
 SEGMENT_BYTES = 512
@@ -76,6 +77,12 @@ def suffix_automaton(text: bytes) -> list[dict[int, int]]:
     return steps
 
 
+@functools.lru_cache(maxsize=1)
+def _fitted(samples: tuple[tuple[str, bytes], ...]) -> Model:
+    """Each worker process builds the tables once; only the samples travel."""
+    return fit(dict(samples))
+
+
 def fit(samples: dict[str, bytes]) -> Model:
     """A model of the languages that have any text."""
     samples = {k: v for k, v in sorted(samples.items()) if v}
@@ -129,7 +136,8 @@ def count_phrases(model: Model, texts: list[bytes]) -> np.ndarray:
     return out
 
 
-def _predict(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
+def _predict(batches: Iterator[pa.RecordBatch], samples: tuple[tuple[str, bytes], ...]) -> Iterator[pa.RecordBatch]:
+    model = _fitted(samples)
     for block in blocks(batches):
         cleaned = [letters(t) for t in block.column("text").to_pylist()]
         known = block.column("has_letter").to_numpy(zero_copy_only=False).astype(bool)
@@ -177,9 +185,8 @@ def identify_languages(docs: DataFrame, samples: dict[str, bytes], doc_id: str =
     cheaper the language spells the text than the next best one. Only the text is looked at,
     the whole of it. With no samples every language is ``und``.
     """
-    spark = docs.sparkSession
-    model = spark.sparkContext.broadcast(fit(samples))  # bounded by the samples' size
+    learned = tuple(sorted(samples.items()))
     kind = docs.schema[doc_id].dataType.simpleString()
     text = F.col("text").cast("string")
     return docs.select(F.col(doc_id).alias("id"), F.lower(text).alias("text"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("has_letter")).mapInArrow(
-        lambda rows: _predict(rows, model.value), f"id {kind}, lang_pred string, score double").withColumnRenamed("id", doc_id)
+        lambda rows: _predict(rows, learned), f"id {kind}, lang_pred string, score double").withColumnRenamed("id", doc_id)
