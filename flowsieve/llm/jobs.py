@@ -13,6 +13,7 @@ from flowsieve.llm import (
     fingerprints,
     language_id,
     near_duplicates,
+    ngram_model,
     packing,
     personal_data,
     warc,
@@ -76,6 +77,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_id.identify_languages(docs, samples).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each text is under a model of nine tenths of them."""
+    docs = table(spark, data_dir, "documents")
+    found = ngram_model.score_documents(docs, _fold("doc_id", 10) != 0)
+    return found.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def edited_document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alike each document is to its half-overwritten self and to the next document.
 
