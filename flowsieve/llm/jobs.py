@@ -16,6 +16,7 @@ from flowsieve.llm import (
     ngram_model,
     packing,
     personal_data,
+    repeated_text,
     warc,
 )
 from flowsieve.session import materialize, new_run_dir, table
@@ -84,6 +85,13 @@ def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+def repeated_text_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that occur twice or more."""
+    found = repeated_text.remove_repeated_strings(table(spark, data_dir, "documents"))
+    return found.select("doc_id", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans",
+                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def edited_document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alike each document is to its half-overwritten self and to the next document.
 
