@@ -22,7 +22,7 @@ from flowsieve.llm.words import blocks, mix
 from flowsieve.session import materialize, new_run_dir
 
 LENGTH = 200
-ANCHOR_LENGTH = 32
+ANCHOR_LENGTH = 100
 # Places in a block take this many bits of a sort key, hashes the rest.
 PLACE_BITS = 30
 
