@@ -25,7 +25,8 @@ def encode_struct(fields: list[tuple[str, Column]], keep_nulls: bool = True) ->
 
 def json_string(c: Column) -> Column:
     """A string column as a JSON string literal, quotes and escapes included."""
-    return F.regexp_extract(F.to_json(F.array(c)), r"^\[(.*)\]$", 1)
+    array = F.to_json(F.array(c))
+    return F.substring(array, F.lit(2), F.length(array) - 2)
 
 
 def json_number(c: Column) -> Column:

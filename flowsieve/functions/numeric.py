@@ -17,7 +17,7 @@ def to_number(cell: Column) -> Column:
     Decimal numbers, and ``nan``, ``inf`` and ``infinity`` in any case with an optional
     sign, are numbers. Other spellings (``1_000``, ``0x1p3``, ``1d``) are not.
     """
-    t = F.trim(cell)
+    t = F.btrim(cell, F.lit(" \t\r\n\f\v"))
     low = F.lower(t)
     special = (
         F.when(low.rlike(r"^[+-]?nan$"), F.lit(float("nan")))

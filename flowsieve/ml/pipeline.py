@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowsieve.schema import FEATURES, LABEL, LABEL_INDEX, PREDICTION, RAW_VECTOR, SCALED_VECTOR, WEIGHT
-from flowsieve.session import is_finite, join_small, table, table_path, work_root
+from flowsieve.session import is_finite, table, table_path, work_root
 
 # Forest settings of the production model.
 NUM_TREES = 100
@@ -103,7 +103,7 @@ def with_class_weights(train: DataFrame, label_col: str = LABEL) -> DataFrame:
     weights = class_weights(train, label_col).select(
         F.col("label").alias(label_col), F.col(WEIGHT)
     )
-    return join_small(train, weights, label_col)
+    return train.join(weights, label_col)
 
 
 def build_pipeline(features: list[str] | None = None, params: ForestParams = ForestParams()) -> Pipeline:

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.session import join_small
 
 
 def bucket_width(ranges: DataFrame, start: str = "start_offset", end: str = "end_offset") -> int:
@@ -39,5 +38,5 @@ def assign_ranges(offsets: DataFrame, ranges: DataFrame, keys: list[str] | None
         )),
     )
     tagged = offsets.withColumn("_bucket", F.floor(F.col("offset") / width).cast("long"))
-    pairs = join_small(tagged, spans, key_cols + ["_bucket"])
+    pairs = tagged.join(spans, key_cols + ["_bucket"])
     return pairs.where((F.col("offset") >= F.col(start)) & (F.col("offset") < F.col(end))).drop("_bucket")

@@ -3,13 +3,12 @@
 ``latest`` is a plain ``orderBy(...).limit(n)``, which Spark plans as a per-task top-k
 followed by one small merge (``TakeOrderedAndProject``), with no full shuffle.
 
-``latest_distinct_keys`` is the same question when rows may repeat; it widens the
-per-task top-k until enough distinct keys are in hand.
+``newest_since`` bounds the question in time when rows are costly to read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -24,42 +23,17 @@ def with_position(df: DataFrame, order_by: list[str], name: str = "position") ->
     return df.withColumn(name, F.row_number().over(w).cast("int"))
 
 
-# Most rows a top-k round may bring to the driver before the exact distributed path
-# (de-duplicate, then top-k) takes over.
-MAX_TAKE = 100_000
+def newest_since(df: DataFrame, time: str, n: int) -> list:
+    """Hours to start from, newest first, so that at least ``n`` rows, then ``4 n``, ``16 n``
+    and so on lie at or after them; the last is the first hour of all.
 
-
-def latest_distinct_keys(keys: DataFrame, order_by: list[str], n: int = 100,
-                         keep: str | None = None) -> DataFrame:
-    """The ``n`` largest distinct rows of a narrow key table (every column is part of the key).
-
-    ``keep`` names a boolean column; only rows where it is true count. Rows are taken
-    newest first with a per-task top-k (``TakeOrderedAndProject``, no shuffle): ``m``
-    rows at a time, doubling ``m`` until they hold ``n`` distinct kept keys or every kept
-    row has been seen. That is exact: a key outside the first ``m`` rows ranks below all
-    of them. The flag is only sorted on, never filtered, so a flag derived from costly
-    parsing is evaluated once per row. Beyond ``MAX_TAKE`` rows the exact distributed
-    path takes over.
+    Only ``time`` is read, and one count an hour comes to the driver.
     """
-    spark = keys.sparkSession
-    cols = [c for c in keys.columns if c != keep]
-    flag = [F.col(keep).desc_nulls_last()] if keep else []
-    ordering = flag + [F.col(c).desc() for c in order_by]
-    m = 2 * n
-    while m <= MAX_TAKE:
-        top = keys.orderBy(*ordering).limit(m).collect()
-        kept = [r for r in top if keep is None or r[keep]]
-        distinct = list(dict.fromkeys(tuple(r[c] for c in cols) for r in kept))
-        if len(distinct) >= n or len(top) < m or len(kept) < len(top):
-            schema = keys.select(*cols).schema
-            return spark.createDataFrame(distinct[:n], schema)
-        m *= 2
-    deduped = keys.dropDuplicates()
-    top = deduped.orderBy(*ordering).limit(n)
-    return (top.where(F.col(keep)) if keep else top).select(*cols)
-
-
-def order_key_floor(keys: DataFrame, col: str) -> Column | None:
-    """A literal lower bound on ``col`` over a small key table, for scan pruning."""
-    row = keys.agg(F.min(col).alias("m")).first()
-    return None if row is None or row["m"] is None else F.lit(row["m"])
+    hours = df.where(F.col(time).isNotNull()).groupBy(F.date_trunc("hour", time).alias("hour")).count().orderBy(F.desc("hour")).collect()
+    starts, rows = [], 0
+    for i, h in enumerate(hours):
+        rows += h["count"]
+        if rows >= n or i == len(hours) - 1:
+            starts.append(h["hour"])
+            n = 4 * max(n, rows)
+    return starts

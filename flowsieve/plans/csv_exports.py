@@ -93,17 +93,26 @@ def feature_coverage(lines: DataFrame, heads: DataFrame | None = None) -> DataFr
 
 
 def check_feature_coverage(coverage: DataFrame) -> DataFrame:
-    """Stop with an error naming each file's missing model inputs; else pass through."""
-    bad = coverage.where(~F.col("ok")).select("file_name", "missing").limit(20).collect()
-    if bad:
-        detail = "; ".join(f"{r.file_name}: {list(r.missing)}" for r in bad)
-        raise ValueError(f"Missing expected columns: {detail}")
+    """Stop with an error naming the missing model inputs; pass through if there are none.
+
+    The files that lack any are listed in a table that the error names.
+    """
+    missing = coverage.select(F.explode("missing").alias("name")).distinct()
+    names = sorted(r.name for r in missing.collect())  # 78 at most
+    if names:
+        path = os.path.join(new_run_dir(coverage.sparkSession, "require_features"), "incomplete_files")
+        coverage.where(~F.col("ok")).write.parquet(path)
+        raise ValueError(f"some exports cannot be scored, as they lack {', '.join(names)}; add these columns to the files listed in {path}")
     return coverage
 
 
-def require_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report, per file, whether its header supplies all 78 model inputs."""
-    return feature_coverage(_lines(spark, data_dir))
+def require_features(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Report, per file, whether its header supplies all 78 model inputs.
+
+    With ``strict`` the job stops with an error if any file lacks one.
+    """
+    coverage = feature_coverage(_lines(spark, data_dir))
+    return check_feature_coverage(coverage) if strict else coverage
 
 
 def _without_position(arr: Column, position: Column) -> Column:

@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.functions.jsonenc import encode_struct
-from flowsieve.functions.verdict import verdict_by_index
+from flowsieve.functions.verdict import SAFE, verdict_by_index
 from flowsieve.operators.topk import latest, with_position
 from flowsieve.schema import FEATURES, PREDICTION, SUMMARY_FEATURES, SUMMARY_FIELDS
-from flowsieve.session import join_small, new_run_dir, table
+from flowsieve.session import new_run_dir, table
 
 LATEST_N = 100
 OTHER_FEATURES = [f for f in FEATURES if f not in SUMMARY_FEATURES]
@@ -120,10 +120,13 @@ def verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def latest_summaries(docs: DataFrame, n: int = LATEST_N) -> DataFrame:
-    """The ``n`` newest documents by ``_id``, numbered from 1, with summary and verdict."""
-    top = latest(docs.select("_id", *SUMMARY_FIELDS), ["_id"], n)
-    return with_position(top, ["_id"]).select(
+def latest_summaries(docs: DataFrame, n: int = LATEST_N, order_by: tuple[str, ...] = ("_id",)) -> DataFrame:
+    """The ``n`` newest documents by ``order_by``, numbered from 1, with summary and verdict.
+
+    Documents without a value in an ordering column are older than all that have one.
+    """
+    top = latest(docs.select(*order_by, *SUMMARY_FIELDS), list(order_by), n)
+    return with_position(top, list(order_by)).select(
         "position", *SUMMARY_FIELDS, verdict_by_index(F.col(PREDICTION)).alias("verdict")
     )
 
@@ -133,6 +136,24 @@ def latest_predictions(spark: SparkSession, data_dir: str, n: int = LATEST_N) ->
     return latest_summaries(read_store(spark, data_dir), n)
 
 
+def attack_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of malicious flows to one port without a pause of over 30 minutes.
+
+    A document's time is the second that its ``_id`` begins with; other ids are left out, and
+    copies count once, at their smallest id. Flows are summed up by port and second before
+    they are put in order, so a port under heavy attack costs no more than its seconds.
+    """
+    docs = read_store(spark, data_dir).where(F.col("_id").rlike("^[0-9a-fA-F]{8}"))
+    malicious = docs.where(verdict_by_index(F.col(PREDICTION)) != SAFE)
+    once = malicious.groupBy(*FEATURES, PREDICTION).agg(F.min("_id").alias("_id"))
+    seconds = once.groupBy(
+        F.col("Destination_Port").alias("port"), F.timestamp_seconds(F.conv(F.left("_id", F.lit(8)), 16, 10).cast("long")).alias("time")
+    ).agg(F.count("*").alias("flows"))
+    return seconds.groupBy("port", F.session_window("time", "30 minutes")).agg(
+        F.min("time").alias("started_at"), F.max("time").alias("ended_at"), F.sum("flows").alias("flows")
+    ).select("port", "started_at", "ended_at", "flows")
+
+
 def dedupe_replayed_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse documents a replayed batch stored twice, keeping the smallest ``_id``.
 
@@ -241,8 +262,8 @@ def apply_store_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     # Only documents named by an event are re-derived; the rest of the store passes
     # through unchanged (an anti-join that broadcasts the touched ids when they are few).
     touched = ev.select(F.col("doc_id").alias("_id")).distinct()
-    untouched = join_small(full_store, touched, "_id", "left_anti")
-    store = join_small(full_store, touched, "_id", "left_semi")
+    untouched = full_store.join(touched, "_id", "left_anti")
+    store = full_store.join(touched, "_id", "left_semi")
     origin = F.struct(
         F.to_timestamp(F.lit("0001-01-01 00:00:00")).alias("clusterTime"), F.lit("").alias("_id")
     )

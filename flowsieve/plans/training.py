@@ -13,7 +13,7 @@ import os
 
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.jsonenc import encode_struct
@@ -280,3 +280,29 @@ def encode_flow_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         encode_struct([(raw, F.col(clean)) for raw, clean in zip(RAW_FEATURE_NAMES, FEATURES)])
         .alias("payload"),
     )
+
+
+def flow_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each capture day's mix of labels is from the mix the model was trained on.
+
+    ``day_drift`` is half the sum of the differences in share over all labels: 0 for the same
+    mix, 1 for one without a common label.
+    """
+    labelled = _labelled(spark, data_dir)
+    day = F.to_date(F.to_utc_timestamp("captured_at", F.current_timezone()))
+    flows = labelled.where(F.col(LABEL).isNotNull()).select("flow_uid", day.alias("day"), F.col(LABEL).alias("label")).dropDuplicates(["flow_uid"])
+    counts = flows.groupBy("day", "label").agg(F.count("*").alias("flows"))
+    training = pl.training_rows(labelled).groupBy(F.col(LABEL).alias("label")).agg(F.count("*").alias("rows"))
+    everything = Window.partitionBy()
+    shares = training.select("label", (F.col("rows") / F.sum("rows").over(everything)).alias("training_share"))
+    # One row holds all labels, so that every day gets each of them.
+    labels = counts.select("label").union(shares.select("label")).agg(F.collect_set("label").alias("labels"), F.lit(1).alias("one"))
+    grid = counts.select("day").distinct().withColumn("one", F.lit(1)).join(labels, "one").select("day", F.explode("labels").alias("label"))
+    trained = shares.agg((F.count("*") > 0).alias("trained"), F.lit(1).alias("one"))
+    per_day = Window.partitionBy("day")
+    mixes = grid.join(counts, ["day", "label"], "left").join(shares, "label", "left").withColumn("one", F.lit(1)).join(trained, "one").select(
+        "day", "label", F.coalesce("flows", F.lit(0)).alias("flows"),
+        F.when(F.col("trained"), F.coalesce("training_share", F.lit(0.0))).alias("training_share"))
+    mixes = mixes.withColumn("share", F.col("flows") / F.sum("flows").over(per_day))
+    return mixes.withColumn("day_drift", F.sum(F.abs(F.col("share") - F.col("training_share"))).over(per_day) / 2).select(
+        "day", "label", "flows", "share", "training_share", "day_drift")

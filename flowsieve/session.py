@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder, table paths and size-checked joins."""
+"""Session-level helpers: the shared work folder, table paths and stored intermediate tables."""
 
 from __future__ import annotations
 
@@ -9,10 +9,6 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest row count a join side may have before it is broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``name`` from ``data_dir``."""
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
@@ -62,19 +58,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(work_root(spark), "flowsieve", job, uuid.uuid4().hex)
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only when it is proven small.
-
-    The small side is counted first. Within ``max_rows`` it is broadcast, so the big
-    side is never shuffled and a hot key costs nothing extra. Beyond that the join is
-    left to a shuffle join, where adaptive execution splits skewed partitions.
-    """
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
-
-
 def materialize(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` once as Parquet at ``path`` (a run folder) and read it back.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.names import clean_name_col, unique_names_col
 from flowsieve.schema import FEATURES
-from flowsieve.session import join_small, spread, table, work_root
+from flowsieve.session import spread, table, work_root
 
 # Split on commas that are outside double quotes (an even number of quotes follows).
 _QUOTED_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -106,7 +106,7 @@ def lines_with_headers(lines: DataFrame, heads: DataFrame | None = None) -> Data
     ``heads`` is the result of :func:`headers` when the caller already has it.
     """
     h = headers(lines) if heads is None else heads
-    return join_small(data_lines(lines), h, "file_name").withColumn(
+    return data_lines(lines).join(h, "file_name").withColumn(
         "well_formed", F.col("n_cells") == F.col("n_header")
     )
 

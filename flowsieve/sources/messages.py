@@ -71,7 +71,7 @@ def parse_flows(decoded: DataFrame, keep: list[str] | None = None) -> DataFrame:
     repeated key wins; a null, empty or non-object payload gives all nulls.
     """
     keep_cols = ["topic", "partition", "offset", "timestamp"] if keep is None else keep
-    parsed = decoded.select(*keep_cols, F.from_json("json_str", raw_flow_schema()).alias("f"))
+    parsed = decoded.select(*keep_cols, F.from_json("json_str", raw_flow_schema(), {"allowSingleQuotes": "false"}).alias("f"))
     return parsed.select(
         *keep_cols,
         *[F.col("f").getField(raw).alias(clean) for raw, clean in zip(RAW_FEATURE_NAMES, FEATURES)],

@@ -1,31 +1,49 @@
-"""Distinct top-k against a brute-force sort, with heavy repetition and invalid rows."""
+"""The newest valid messages: exact among repeats and invalid ones, and without old payloads."""
 
+import json
 import random
+from datetime import datetime, timedelta
 
-import pytest
+from pyspark.sql import functions as F
 
-from flowsieve.operators import topk
+from flowsieve.operators.topk import newest_since
+from flowsieve.plans.messages import latest_valid_messages
+from flowsieve.schema import MESSAGE_SCHEMA, RAW_FEATURE_NAMES
 
+START = datetime(2026, 11, 2)
+GOOD = json.dumps(dict.fromkeys(RAW_FEATURE_NAMES, 1.0)).encode()
 
-def _rows(seed):
-    rnd = random.Random(seed)
-    base = [(rnd.randint(0, 50), rnd.randint(0, 3), i, rnd.random() < 0.7) for i in range(300)]
-    rows = []
-    for r in base:
-        rows.extend([r] * rnd.choice([1, 1, 2, 30]))  # some keys repeated many times
-    rnd.shuffle(rows)
-    return rows
 
+def messages(spark, rows):
+    """Rows of (offset, hours after the start, payload); the payloads are made up for the test."""
+    names = [f.name for f in MESSAGE_SCHEMA]
+    values = {"topic": "t", "partition": 0, "key": None, "timestampType": 0}
+    full = [values | {"offset": o, "timestamp": START + timedelta(hours=h), "value": v} for o, h, v in rows]
+    return spark.createDataFrame([tuple(r.get(n) for n in names) for r in full], MESSAGE_SCHEMA)
 
-def _brute(rows, n):
-    valid = sorted({(t, p, o) for t, p, o, ok in rows if ok}, reverse=True)
-    return valid[:n]
 
+def test_many_invalid_recent_messages(spark):
+    rng = random.Random(1)
+    rows = [(i, i / 20, GOOD if i < 150 or i % 40 == 0 else b"{") for i in range(600)]
+    rows += rng.sample(rows, 200)
+    got = sorted(r.offset for r in latest_valid_messages(messages(spark, rows), 30).collect())
+    assert got == sorted({o for o, _, v in rows if v == GOOD}, reverse=True)[:30][::-1]
 
-@pytest.mark.parametrize("n,max_take", [(5, 100_000), (40, 100_000), (40, 50), (500, 100_000)])
-def test_latest_distinct_keys(spark, monkeypatch, n, max_take):
-    monkeypatch.setattr(topk, "MAX_TAKE", max_take)
-    rows = _rows(n)
-    df = spark.createDataFrame(rows, "ts int, partition int, offset int, valid boolean").repartition(4)
-    got = topk.latest_distinct_keys(df, ["ts", "partition", "offset"], n, keep="valid").collect()
-    assert sorted((r.ts, r.partition, r.offset) for r in got) == sorted(_brute(rows, n))
+
+def test_fewer_than_wanted_and_none(spark):
+    rows = [(1, 0, GOOD), (2, 5, b"no object"), (3, 90, GOOD)]
+    assert {r.offset for r in latest_valid_messages(messages(spark, rows), 10).collect()} == {1, 3}
+    assert latest_valid_messages(messages(spark, rows).limit(0), 10).count() == 0
+
+
+def test_old_payloads_are_not_parsed(spark):
+    rows = [(i, i / 10, GOOD) for i in range(300)]
+    stop = F.when(F.col("offset") < 200, F.raise_error(F.lit("an old payload was read")).cast("binary")).otherwise(F.col("value"))
+    recent = latest_valid_messages(messages(spark, rows).withColumn("value", stop), 20)
+    assert {r.offset for r in recent.collect()} == set(range(280, 300))
+
+
+def test_hours_reach_back_to_the_first(spark):
+    df = messages(spark, [(i, i, GOOD) for i in range(100)])
+    starts = newest_since(df, "timestamp", 5)
+    assert starts[0] == START + timedelta(hours=95) and starts[-1] == START and len(starts) <= 5
