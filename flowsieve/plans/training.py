@@ -111,11 +111,10 @@ def feature_std_devs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid flow's features divided by the training deviations, as the model scales."""
-    model, _ = pl.trained_model(spark, data_dir)
-    assembler, scaler = model.stages[1], model.stages[2]
-    flows = pl.valid_flows(_labelled(spark, data_dir)).select("flow_uid", *FEATURES)
-    return scaler.transform(assembler.transform(flows)).select(
-        "flow_uid", vector_to_array("features").alias("scaled")
+    std = {r.feature: r.std for r in feature_std_devs(spark, data_dir).collect()}
+    factor = {c: 1 / s if s else s for c, s in std.items()}  # a constant feature scales to 0
+    return pl.valid_flows(_labelled(spark, data_dir)).select(
+        "flow_uid", F.array(*(F.col(c) * F.lit(factor[c]).cast("double") for c in FEATURES)).alias("scaled")
     )
 
 

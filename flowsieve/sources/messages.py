@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from flowsieve.schema import FEATURES, MESSAGE_KEY, MESSAGE_SCHEMA, RAW_FEATURE_NAMES, raw_flow_schema
 from flowsieve.session import spread, table, table_path
 
+# Most messages of a live topic in one micro-batch, so that a first start works its way
+# through the topic instead of taking all of it at once.
+MAX_BATCH_MESSAGES = "5000000"
+
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported topic as a batch table, spread over the cluster for parsing."""
@@ -33,6 +37,7 @@ def stream_messages(spark: SparkSession, source: str, fmt: str = "parquet",
     if fmt == "kafka":
         opts.setdefault("subscribe", source)
         opts.setdefault("startingOffsets", "earliest")
+        opts.setdefault("maxOffsetsPerTrigger", MAX_BATCH_MESSAGES)
         return spark.readStream.format("kafka").options(**opts).load()
     return spark.readStream.format(fmt).schema(MESSAGE_SCHEMA).options(**opts).load(source)
 
