@@ -25,6 +25,8 @@ LENGTH = 200
 ANCHOR_LENGTH = 100
 # Places in a block take this many bits of a sort key, hashes the rest.
 PLACE_BITS = 30
+# Every byte takes about a hundred more while it is hashed.
+BLOCK_BYTES = 1 << 20
 
 _CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
@@ -59,7 +61,7 @@ def _smallest(keys: np.ndarray, width: int) -> np.ndarray:
 def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """(row, start, n, anchor, digest): the strings from ``start`` to ``start + n - 1`` share an anchor."""
     anchor_length = min(ANCHOR_LENGTH, length // 2)
-    for block in blocks(batches):
+    for block in blocks(batches, size=BLOCK_BYTES):
         texts = block.column("text").cast(pa.binary()).to_pylist()
         sizes = np.array([len(t) for t in texts], np.int64)
         first = np.cumsum(sizes) - sizes
@@ -89,7 +91,7 @@ def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
 
 def _strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """(row, start, hash) of every string in the stretches listed with each text."""
-    for block in blocks(batches):
+    for block in blocks(batches, size=BLOCK_BYTES):
         rows, starts, hashes = [], [], []
         for row, text, wanted in zip(*(block.column(c).to_pylist() for c in ("row", "text", "wanted"))):
             data = np.frombuffer(text.encode(), np.uint8)
