@@ -3,22 +3,23 @@
 Each export file is its rows of ``(line_id, file_name, line_no, text)``; line 1 is the
 header. This module splits lines into cells with double-quote quoting, attaches each
 file's header to its data lines and flags ragged lines. Everything runs as column
-expressions; the only shuffle-free join attaches headers (one row per file), which is
-broadcast when the number of files is proven small and otherwise left to a skew-aware
-shuffle join.
+expressions; one join attaches the headers (one row per file), and Spark picks its kind by
+their size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.names import clean_name_col, unique_names_col
 from flowsieve.schema import FEATURES
 from flowsieve.session import spread, table, work_root
 
-# Split on commas that are outside double quotes (an even number of quotes follows).
-_QUOTED_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A cell and the comma before it. Quotes count only at the start of a cell: up to the closing
+# one, commas belong to the cell, and what follows it is plain text.
+_CELL = r',("(?:[^"]++|"")*+(?:"[^,]*+)?|[^,]*+)'
+_QUOTED_CELL = r'\A"((?:[^"]++|"")*+)"?([^,]*+)\z'
 
 
 def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,33 +27,43 @@ def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(table(spark, data_dir, "flow_csv_lines"))
 
 
+def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files as a table of lines: ``line_id, file_name, line_no, text``.
+
+    Files may have different headers. A large file is read in several splits; a line's number
+    is its place in its split plus the lines of the splits before, so no file is gathered in
+    one task.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.monotonically_increasing_id().alias("line_id"), F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("text"))
+    before = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy("file_name", "split").agg(F.min("line_id").alias("first"), F.count("*").alias("n")).select(
+        "file_name", "split", (F.coalesce(F.sum("n").over(before), F.lit(0)) + 1 - F.col("first")).alias("shift"))
+    return lines.join(splits, ["file_name", "split"]).select(
+        "line_id", "file_name", (F.col("line_id") + F.col("shift")).cast("int").alias("line_no"), "text")
+
+
 def _strip_line(text: Column) -> Column:
     """Drop one trailing carriage return (CRLF files)."""
     return F.regexp_replace(text, r"\r\z", "")
 
 
-def _unquote_cells(parts: Column) -> Column:
-    """Remove each cell's surrounding double quotes and undouble inner quotes."""
-    return F.transform(
-        parts,
-        lambda c: F.when(
-            c.rlike(r'(?s)^".*"$') & (F.length(c) >= 2),
-            F.regexp_replace(F.regexp_replace(c, r'(?s)^"(.*)"$', "$1"), '""', '"'),
-        ).otherwise(c),
-    )
+def _unquote(cell: Column) -> Column:
+    """A quoted cell without its quotes, doubled ones inside becoming one; others as they are."""
+    inside = F.regexp_replace(F.regexp_extract(cell, _QUOTED_CELL, 1), '""', '"')
+    return F.when(cell.startswith('"'), F.concat(inside, F.regexp_extract(cell, _QUOTED_CELL, 2))).otherwise(cell)
 
 
 def cells_of(text: Column) -> Column:
     """Split a CSV line into its cells, honouring double-quote quoting.
 
-    Lines without a quote take the plain single-character split; only quoted lines pay
-    for the quote-aware pattern. Quoted cells lose their quotes; doubled quotes inside
-    become one.
+    Lines without a quote take the plain single-character split; only lines with one pay for
+    the quote-aware pattern. A quote inside an unquoted cell is text, and an unclosed quoted
+    cell reaches to the end of the line.
     """
-    parts = F.when(F.instr(text, '"') > 0, F.split(text, _QUOTED_SPLIT, -1)).otherwise(
-        F.split(text, ",", -1)
-    )
-    return _unquote_cells(parts)
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_CELL), F.lit(1)), _unquote)
+    return F.when(F.instr(text, '"') > 0, quoted).otherwise(F.split(text, ",", -1))
 
 
 def headers(lines: DataFrame) -> DataFrame:

@@ -13,13 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.schema import FEATURES, MESSAGE_KEY, MESSAGE_SCHEMA, RAW_FEATURE_NAMES, raw_flow_schema
-from flowsieve.session import spread, table, table_path
+from flowsieve.session import spread, table
 
 # Most messages of a live topic in one micro-batch, so that a first start works its way
 # through the topic instead of taking all of it at once.
 MAX_BATCH_MESSAGES = "5000000"
 
 
+# A key whose value is a string that names no number.
+_TEXT_VALUE = r'("(?:[^"\\]|\\.)*+"\s*:\s*)"(?!(?:NaN|[+-]?(?:INF|Infinity))")(?:[^"\\]|\\.)*+"'
+
+
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported topic as a batch table, spread over the cluster for parsing."""
     return spread(table(spark, data_dir, "flow_messages"))
@@ -42,10 +46,6 @@ def stream_messages(spark: SparkSession, source: str, fmt: str = "parquet",
     return spark.readStream.format(fmt).schema(MESSAGE_SCHEMA).options(**opts).load(source)
 
 
-def stream_messages_from(spark: SparkSession, data_dir: str, options: dict[str, str] | None = None) -> DataFrame:
-    return stream_messages(spark, table_path(data_dir, "flow_messages"), "parquet", options)
-
-
 def kafka_starting_offsets(resume: list[tuple[str, int, int]]) -> str:
     """``startingOffsets`` JSON for resuming a Kafka source at given offsets per partition."""
     out: dict[str, dict[str, int]] = {}
@@ -76,7 +76,9 @@ def parse_flows(decoded: DataFrame, keep: list[str] | None = None) -> DataFrame:
     repeated key wins; a null, empty or non-object payload gives all nulls.
     """
     keep_cols = ["topic", "partition", "offset", "timestamp"] if keep is None else keep
-    parsed = decoded.select(*keep_cols, F.from_json("json_str", raw_flow_schema(), {"allowSingleQuotes": "false"}).alias("f"))
+    # The parser skips a string where it expects a number, and an earlier value of the key would stay.
+    numbers = F.regexp_replace("json_str", _TEXT_VALUE, "$1null")
+    parsed = decoded.select(*keep_cols, F.from_json(numbers, raw_flow_schema(), {"allowSingleQuotes": "false"}).alias("f"))
     return parsed.select(
         *keep_cols,
         *[F.col("f").getField(raw).alias(clean) for raw, clean in zip(RAW_FEATURE_NAMES, FEATURES)],

@@ -14,6 +14,8 @@ from flowsieve.functions.verdict import verdict_by_index, verdict_by_label
 from flowsieve.schema import FEATURES, RAW_FEATURE_NAMES, clean_name
 from flowsieve.sources.csv_exports import cells_of
 
+from csv_reference import split_line
+
 
 def test_raw_and_clean_names():
     assert len(RAW_FEATURE_NAMES) == 78 and len(set(FEATURES)) == 78
@@ -88,7 +90,8 @@ def test_verdicts(spark):
 
 
 def test_csv_cells_honour_quotes(spark):
-    lines = ['a,b,', 'x,"y, z",w', '"q""uote",2', '1,2,3']
+    lines = ['a,b,', 'x,"y, z",w', '"q""uote",2', '1,2,3', 'a"b,c"d', '"open, to the end', '"a"b"c,d', '"",x', ',"', '"""",y', ',,"z"', '"a,""b"",c"']
     df = spark.createDataFrame([(t,) for t in lines], "t string")
     got = [r[0] for r in df.select(cells_of(F.col("t"))).collect()]
-    assert got == [["a", "b", ""], ["x", "y, z", "w"], ['q"uote', "2"], ["1", "2", "3"]]
+    assert got[:5] == [["a", "b", ""], ["x", "y, z", "w"], ['q"uote', "2"], ["1", "2", "3"], ['a"b', 'c"d']]
+    assert got == [split_line(t) for t in lines]

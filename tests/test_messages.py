@@ -59,7 +59,9 @@ def test_parse_edge_payloads(spark):
     payloads = [
         json.dumps({first: 1, second: 2}), json.dumps({first.strip(): 1}),
         '{"%s": NaN, "%s": -Infinity}' % (first, second), json.dumps({first: "NaN", second: "1.5"}),
-        '{"%s": 1, "%s": 5}' % (first, first), '{"%s": 1,' % first, "junk", "[1]", "", None, "null",
+        '{"%s": 1, "%s": 5}' % (first, first), '{"%s": 1, "%s" : "junk \\" 2"}' % (first, first), '{"%s": "junk", "%s": 3}' % (first, first),
+        '{"a:": "b", "%s": 4, "%s": "Infinity"}' % (first, second), '{"%s": 1, "%s": "7"}' % (first, first),
+        '{"%s": 1,' % first, "junk", "[1]", "", None, "null",
     ]
     rows = [(p.encode() if p is not None else None, "t", 0, i) for i, p in enumerate(payloads)]
     df = spark.createDataFrame(rows, "value binary, topic string, partition int, offset long") \
