@@ -3,9 +3,10 @@
 Every string of ``LENGTH`` bytes is assigned to an *anchor*: of all shorter strings in it, the
 one with the smallest hash. Neighbouring strings mostly share their anchor and form a stretch.
 Equal strings have equal anchors at the same place, so only stretches that meet on an anchor
-can share any. Their order is refined in steps: first by anchor, then by the whole stretch,
-which settles all exact copies at once, and only where stretches of one anchor differ, string
-by string. All steps count hashes, so no group of rows is ever gathered in one place.
+can share any. These are refined in steps: by the whole stretch, which settles all exact
+copies at once; where stretches of one anchor differ, by groups of a few strings and the bytes
+that all of a group have in common; and only where such groups differ, string by string. All
+steps count hashes, so no group of rows is ever gathered in one place.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from flowsieve.session import materialize, new_run_dir
 
 LENGTH = 200
 ANCHOR_LENGTH = 100
+# Neighbouring strings that are compared together before each is compared alone.
+GROUP = 8
 # Places in a block take this many bits of a sort key, hashes the rest.
 PLACE_BITS = 30
 # Every byte takes about a hundred more while it is hashed.
@@ -59,7 +62,7 @@ def _smallest(keys: np.ndarray, width: int) -> np.ndarray:
 
 
 def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """(row, start, n, anchor, digest): the strings from ``start`` to ``start + n - 1`` share an anchor."""
+    """(row, start, n, at, key, digest): the strings from ``start`` to ``start + n - 1`` share the anchor at ``at``."""
     anchor_length = min(ANCHOR_LENGTH, length // 2)
     for block in blocks(batches, size=BLOCK_BYTES):
         texts = block.column("text").cast(pa.binary()).to_pylist()
@@ -85,23 +88,35 @@ def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
         digest = mix(whole[start] * np.uint64(3) + whole[start + n - 1]) + n.astype(np.uint64)
         yield pa.RecordBatch.from_arrays(
             [block.column("row").take(pa.array(text)), pa.array((start - first[text]).astype(np.int32)), pa.array(n.astype(np.int32)),
-             pa.array(short[anchor[start]].view(np.int64)), pa.array(digest.view(np.int64))],
-            names=["row", "start", "n", "anchor", "digest"])
+             pa.array((anchor[start] - first[text]).astype(np.int32)), pa.array(short[anchor[start]].view(np.int64)), pa.array(digest.view(np.int64))],
+            names=["row", "start", "n", "at", "key", "digest"])
 
 
-def _strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """(row, start, hash) of every string in the stretches listed with each text."""
+def _groups(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """(row, start, n, key, digest, hashes) of each group of strings in the stretches listed with each text.
+
+    Groups are cut at fixed distances from the anchor, so equal strings are in groups with the
+    same common bytes, whose hash is the ``key``; ``hashes`` has one for each string.
+    """
     for block in blocks(batches, size=BLOCK_BYTES):
-        rows, starts, hashes = [], [], []
+        found = []
         for row, text, wanted in zip(*(block.column(c).to_pylist() for c in ("row", "text", "wanted"))):
             data = np.frombuffer(text.encode(), np.uint8)
             for s in wanted:
-                found = string_hashes(data[s["start"] : s["start"] + s["n"] + length - 1], length)
-                rows.append(np.full(len(found), row))
-                starts.append(np.arange(s["start"], s["start"] + len(found), dtype=np.int32))
-                hashes.append(found.view(np.int64))
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (rows, starts, hashes)], names=["row", "start", "hash"])
+                stretch = data[s["start"] : s["start"] + s["n"] + length - 1]
+                whole, common = string_hashes(stretch, length), string_hashes(stretch, length - GROUP + 1)
+                before = s["at"] - s["start"] - np.arange(s["n"])
+                begins = np.flatnonzero(np.diff(before // GROUP, prepend=-1))
+                n = np.diff(begins, append=s["n"])
+                key = common[s["at"] - s["start"] - before[begins] // GROUP * GROUP]
+                digest = mix(whole[begins] * np.uint64(3) + whole[begins + n - 1]) + n.astype(np.uint64)
+                found.append((np.full(len(n), row), s["start"] + begins, n, key.view(np.int64), digest.view(np.int64), whole.view(np.int64)))
+        if found:
+            row, start, n, key, digest, whole = (np.concatenate(c) for c in zip(*found))
+            hashes = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n)).astype(np.int32)), pa.array(whole))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(key), pa.array(digest), hashes],
+                names=["row", "start", "n", "key", "digest", "hashes"])
 
 
 def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,6 +139,17 @@ def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             names=["id", "kept", "n_removed", "n_spans"])
 
 
+def _meeting(pieces: DataFrame, folder: str) -> DataFrame:
+    """The pieces whose key another one has too."""
+    keys = materialize(pieces.groupBy("key").count().where("count > 1").select("key"), f"{folder}/keys")
+    return materialize(pieces.join(keys, "key", "left_semi"), f"{folder}/meeting")
+
+
+def _contested(kinds: DataFrame) -> DataFrame:
+    """The keys of ``kinds(key, digest, copies)`` where different pieces meet and one is without a copy."""
+    return kinds.groupBy("key").agg(F.count("*").alias("n"), F.min("copies").alias("fewest")).where("n > 1 and fewest = 1").select("key")
+
+
 def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", length: int = LENGTH) -> DataFrame:
     """Every text without the bytes that lie in a repeated string of ``length`` bytes.
 
@@ -137,27 +163,32 @@ def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", length: int
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     # Rows of equal id and text may share a name, since they lose the same spans.
     named = docs.select(F.xxhash64(F.col(doc_id).cast("string"), text).alias("row"), F.col(doc_id).alias("id"), text.alias("text"))
-    stretches = materialize(
-        named.select("row", "text").mapInArrow(lambda rows: _stretches(rows, length), "row long, start int, n int, anchor long, digest long"),
+    end = (F.col("start") + F.col("n") + (length - 1)).alias("end")
+    stretches = _meeting(
+        named.select("row", "text").mapInArrow(lambda rows: _stretches(rows, length), "row long, start int, n int, at int, key long, digest long"),
         f"{folder}/stretches")
-    same = materialize(
-        stretches.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "n")).alias("first")),
-        f"{folder}/distinct")
-    copied = stretches.join(same.where("copies > 1").select("anchor", "digest"), ["anchor", "digest"], "left_semi").select(
-        "row", "start", (F.col("start") + F.col("n") + (length - 1)).alias("end"))
-
-    # Anchors where different stretches meet: one of each kind is compared string by string.
-    contested = same.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("copies").alias("fewest")).where("kinds > 1 and fewest = 1")
+    kinds = materialize(
+        stretches.groupBy("key", "digest").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "n", "at")).alias("first")),
+        f"{folder}/kinds")
+    copied = stretches.join(kinds.where("copies > 1"), ["key", "digest"], "left_semi").select("row", "start", end)
+
+    # Where different stretches meet, one of each kind is looked at more closely.
     wanted = materialize(
-        same.join(contested, "anchor", "left_semi").select("first.*").groupBy("row").agg(F.collect_list(F.struct("start", "n")).alias("wanted")),
+        kinds.join(_contested(kinds), "key", "left_semi").select("first.*").groupBy("row").agg(F.collect_list(F.struct("start", "n", "at")).alias("wanted")),
         f"{folder}/wanted")
+    groups = _meeting(
+        materialize(named.select("row", "text").join(wanted, "row").mapInArrow(
+            lambda rows: _groups(rows, length), "row long, start int, n int, key long, digest long, hashes array<long>"), f"{folder}/all_groups"),
+        f"{folder}/groups")
+    kinds = materialize(groups.groupBy("key", "digest").agg(F.count("*").alias("copies")), f"{folder}/group_kinds")
+    alike = groups.join(kinds.where("copies > 1"), ["key", "digest"], "left_semi").select("row", "start", end)
     strings = materialize(
-        named.select("row", "text").join(wanted, "row").mapInArrow(lambda rows: _strings(rows, length), "row long, start int, hash long"),
-        f"{folder}/strings")
-    repeated = strings.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+        groups.join(_contested(kinds), "key", "left_semi").select("row", "start", F.posexplode("hashes").alias("i", "hash")).select(
+            "row", (F.col("start") + F.col("i")).alias("start"), "hash"), f"{folder}/strings")
+    repeated = strings.groupBy("hash").count().where("count > 1")
     single = strings.join(repeated, "hash", "left_semi").select("row", "start", (F.col("start") + length).alias("end"))
 
-    spans = materialize(copied.union(single).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans")), f"{folder}/spans")
+    spans = materialize(copied.union(alike).union(single).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans")), f"{folder}/spans")
     kind = docs.schema[doc_id].dataType.simpleString()
     return named.join(spans, "row", "left").select("id", "text", "spans").mapInArrow(
         _without_spans, f"id {kind}, kept binary, n_removed long, n_spans long").withColumnRenamed("id", doc_id)
