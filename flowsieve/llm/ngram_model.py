@@ -1,68 +1,114 @@
-"""A Katz backoff language model over words, held in tables and learned from the whole corpus.
-
-A text is its words and one end. The chance of a word after another is its discounted count in
-the training texts; the small counts are discounted by Good and Turing's estimate. What the
-discounts free in a context is left to the words never seen there, in proportion to their
-plain frequency, with a weight that makes the chances of each context add up to one exactly.
+"""A Katz backoff language model over words, learned from the whole corpus and applied to it.
+
+A text is its words and one end; the first word follows the end of a text before it. The chance
+of a word after another is its discounted count in the training texts; the small counts are
+discounted by Good and Turing's estimate. What the discounts free in a context is left to the
+words never seen there, in proportion to their plain frequency, with a weight that makes the
+chances of each context add up to one exactly.
+
+The corpus holds nearly as many different pairs of words as words, so the pairs never travel one
+by one. Texts are packed in blocks of a few megabytes. A block asks once for the count of each of
+its words and pairs, in arrays of sorted hashes cut at fixed points; equal hashes of all blocks
+meet in one group, which answers every block in the order it asked. A word that is in every text
+is thus asked for once a block, and no group grows with how common a word is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import NamedTuple
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.llm.words import blocks, find_words, mix
+from flowsieve.llm.words import BLOCK_BYTES, blocks, find_words, mix
 from flowsieve.session import materialize, new_run_dir
 
 # Counts up to this are discounted.
 SMALL_COUNTS = 5
 # What every word, and the unknown one, has on top of its count.
 ADDED = 0.1
-END, START = 1, 2
+END = 1
+WORDS, PAIRS = 0, 1
+
+
+def _pack(batches: Iterator[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """One row a block, with the columns of its texts as lists; the first text's number names it."""
+    for block in blocks(batches, size=size):
+        lists = [pa.ListArray.from_arrays(pa.array([0, block.num_rows], pa.int32()), block.column(c)) for c in ("row", "id", "training", "text")]
+        yield pa.RecordBatch.from_arrays([block.column("row").slice(0, 1), *lists], names=["block", "row", "id", "training", "text"])
+
+
+class Distinct:
+    """The distinct values of an array in order, where each has an example, and each element's place among them."""
+
+    def __init__(self, values: np.ndarray):
+        order = np.argsort(values)
+        ordered = values[order]
+        new = np.append(True, ordered[1:] != ordered[:-1])[: len(values)]
+        self.values, self.example = ordered[new], order[new]
+        self.place = np.empty(len(values), np.int64)
+        self.place[order] = np.cumsum(new) - 1
+
 
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, Distinct, Distinct]:
+    """The text of each token, and the distinct tokens and pairs (token before, token)."""
+    words = find_words(texts)
+    token = np.insert(words.hashes(), words.first()[1:], np.uint64(END))
+    # Every text ends in the end token, so that is also what stands before each first word.
+    return np.repeat(np.arange(len(texts)), words.per_row + 1), Distinct(token), Distinct(mix(token ^ mix(np.roll(token, 1))))
 
-class Model(NamedTuple):
-    """``pairs(context, word, pair_log, word_count)``, ``words(word, word_count)`` and
-    ``contexts(context, left_log)``, with the number of training tokens and of distinct ones."""
 
-    pairs: DataFrame
-    words: DataFrame
-    contexts: DataFrame
-    tokens: int
-    distinct: int
+def _to_bytes(values: np.ndarray) -> bytes:
+    """Integers as bytes, all lowest bytes first, so that what is zero lies together and compresses."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
 
-    def word_log(self, count: Column) -> Column:
-        """The logarithm of a word's chance regardless of context."""
-        return F.log10((count + ADDED) / (self.tokens + ADDED * (self.distinct + 1)))
 
+def _from_bytes(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(data, np.uint8).reshape(size, len(data) // size).T.copy().view(kind)[:, 0]
 
-def _pair_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's distinct pairs of neighbouring tokens, as 64-bit hashes, and how often they occur."""
-    for block in blocks(batches):
-        words = find_words(block.column("text"))
-        ends = words.first()[1:]
-        token = np.insert(words.hashes(), ends, np.uint64(END))
-        text = np.repeat(np.arange(len(ends)), words.per_row + 1)
-        context = np.roll(token, 1)
-        context[np.append(0, ends[:-1] + np.arange(1, len(ends)))] = START
-        # Equal pairs of a text become neighbours; the text's number keeps texts apart.
-        key = mix(token ^ mix(context)) + text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        _, first, n = np.unique(key, return_index=True, return_counts=True)
-        row = pa.array(text[first])
-        yield pa.RecordBatch.from_arrays(
-            [block.column("row").take(row), block.column("training").take(row), pa.array(context[first].view(np.int64)),
-             pa.array(token[first].view(np.int64)), pa.array(n)],
-            names=["row", "training", "context", "word", "n"])
 
+def _ask(bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each block's distinct words and pairs, in ``2 ** bits`` parts by hash, with their counts in its training texts."""
 
-def token_pairs(docs: DataFrame) -> DataFrame:
-    """(row, training, context, word, n) from (row, training, text); a null text has only its end."""
-    return docs.select("row", "training", "text").mapInArrow(_pair_rows, "row long, training boolean, context long, word long, n long")
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, block in enumerate(batch.column("block").to_pylist()):
+                text, words, pairs = _tokens(batch.column("text")[i].values)
+                training = batch.column("training")[i].values.to_numpy(zero_copy_only=False).astype(float)[text]
+                rows = []
+                for kind, found in ((WORDS, words), (PAIRS, pairs)):
+                    n = np.bincount(found.place, training).astype(np.uint32)
+                    part = (found.values >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(n), np.int64)
+                    cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(n))
+                    rows += [(block, kind, int(part[a]), _to_bytes(np.diff(found.values[a:b], prepend=np.uint64(0))), _to_bytes(n[a:b]))
+                             for a, b in zip(cuts, cuts[1:])]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["block", "kind", "part", "asked", "n"])
+
+    return ask
+
+
+def _answer(group: pa.Table) -> pa.Table:
+    """The count of every hash of a part over all blocks, for each block in the order it asked.
+
+    The lowest bit of an answer tells one of the blocks that asked to speak for the pair. The
+    first row also says how many tokens and distinct ones there are, and how many have each small count.
+    """
+    asked = [np.cumsum(_from_bytes(a, np.uint64), dtype=np.uint64) for a in group.column("asked").to_pylist()]
+    n = np.concatenate([_from_bytes(a, np.uint32) for a in group.column("n").to_pylist()])
+    found = Distinct(np.concatenate(asked))
+    total = np.bincount(found.place, n).astype(np.int64)
+    answer = total[found.place] * 2
+    answer[found.example] += 1
+    ends = np.cumsum([len(a) for a in asked])
+    small = np.bincount(np.minimum(total, SMALL_COUNTS + 2), minlength=SMALL_COUNTS + 3)[1:-1]
+    summary = [[int(total.sum()), int((total > 0).sum()), *small.tolist()]] + [None] * (len(asked) - 1)
+    return pa.table({"block": group.column("block"), "kind": group.column("kind"), "part": group.column("part"),
+                     "answer": pa.array([_to_bytes(a) for a in np.split(answer, ends[:-1])], pa.binary()), "summary": pa.array(summary, pa.list_(pa.int64()))})
 
 
 def discounts(types: dict[int, int]) -> list[float]:
@@ -81,41 +127,75 @@ def discounts(types: dict[int, int]) -> list[float]:
     return out
 
 
-def learn(pairs: DataFrame, folder: str) -> Model:
-    """The model of the training texts' ``pairs(context, word, n)``; its tables are kept in ``folder``."""
-    counted = materialize(pairs.groupBy("context", "word").agg(F.sum("n").alias("count")), f"{folder}/counts")
-    words = materialize(counted.groupBy("word").agg(F.sum("count").alias("word_count")), f"{folder}/words")
-    tokens, distinct = words.agg(F.coalesce(F.sum("word_count"), F.lit(0)), F.count("*")).first()
-    types = {r[0]: r[1] for r in counted.where(F.col("count") <= SMALL_COUNTS + 1).groupBy("count").count().collect()}
-    factor = F.lit(1.0)
-    for r, d in enumerate(discounts(types), 1):
-        factor = F.when(F.col("count") == r, d).otherwise(factor)
-    model = Model(counted, words, counted, tokens, distinct)
-    known = materialize(counted.join(words, "word").withColumn("kept", F.col("count") * factor), f"{folder}/known")
-    # One occurrence a context is set aside, so that there is always something left for unseen words.
-    contexts = materialize(
-        known.groupBy("context").agg(
-            (F.sum("count") + 1).alias("total"), F.sum("kept").alias("kept"), F.sum(F.pow(F.lit(10.0), model.word_log(F.col("word_count")))).alias("covered"))
-        .select("context", "total", F.log10((F.col("total") - F.col("kept")) / F.col("total") / (1 - F.col("covered"))).alias("left_log")),
-        f"{folder}/contexts")
-    chances = materialize(
-        known.join(contexts, "context").select("context", "word", "word_count", F.log10(F.col("kept") / F.col("total")).alias("pair_log")),
-        f"{folder}/pairs")
-    return model._replace(pairs=chances, contexts=contexts.select("context", "left_log"))
-
-
-def score(pairs: DataFrame, model: Model) -> DataFrame:
-    """Add ``word_count``, ``base_log`` and ``log`` (base 10) of one occurrence to each of ``pairs``.
-
-    A pair that training never saw backs off to its word's plain frequency, weighed by what
-    its context has left; an unknown context leaves everything.
+def _score(tokens: int, distinct: int, factors: list[float]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each text's sums, but for the weights of the contexts that it backs off from, which are listed.
+
+    Further rows hold what the pairs that a block speaks for add to each context: the occurrences
+    that discounts free, and the plain chance of the words seen there.
     """
-    seen = pairs.join(model.pairs, ["context", "word"], "left")
-    word, unseen = F.col("word_count"), F.col("pair_log").isNull()
-    direct = seen.where(~unseen).withColumn("base_log", model.word_log(word)).withColumnRenamed("pair_log", "log")
-    backed_off = seen.where(unseen).drop("word_count", "pair_log").join(model.words, "word", "left").join(model.contexts, "context", "left").withColumn(
-        "word_count", F.coalesce(word, F.lit(0))).withColumn("base_log", model.word_log(word))
-    return direct.unionByName(backed_off.withColumn("log", F.col("base_log") + F.coalesce("left_log", F.lit(0.0))).drop("left_log"))
+    kept = np.array([1.0, *factors, 1.0])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                text, words, pairs = _tokens(batch.column("text")[i].values)
+                answers = {WORDS: [], PAIRS: []}
+                for a in batch.column("answers")[i].as_py():
+                    answers[a["kind"]].append(_from_bytes(a["answer"], np.int64))
+                word_count, answer = np.concatenate(answers[WORDS]) >> 1, np.concatenate(answers[PAIRS])
+                pair_count = answer >> 1
+                chance = (word_count + ADDED) / (tokens + ADDED * (distinct + 1))
+                factor = kept[np.minimum(pair_count, SMALL_COUNTS + 1)]
+                context = np.roll(words.place, 1)
+
+                # One occurrence a context is set aside, so that there is always something left for unseen words.
+                first = pairs.example
+                base = np.log10(chance)
+                with np.errstate(divide="ignore"):
+                    log = np.where(pair_count > 0, np.log10(pair_count * factor), base[words.place[first]]) - np.log10(word_count[context[first]] + 1)
+                sums = lambda values: np.bincount(text, values)
+                n_tokens = np.bincount(text)
+                off = np.flatnonzero((pair_count[pairs.place] == 0) & (word_count[context] > 0))
+                ends = np.append(0, np.cumsum(np.bincount(text[off], minlength=len(n_tokens)))).astype(np.int32)
+                n = len(n_tokens)
+                yield _rows(n, row=batch.column("row")[i].values, n_tokens=n_tokens, n_known=sums(word_count[words.place] > 0).astype(np.int64),
+                            base_score=sums(base[words.place]), partial=sums(log[pairs.place]),
+                            backed_off=pa.ListArray.from_arrays(ends, pa.array(words.values[context[off]].view(np.int64))))
+
+                own = np.flatnonzero((answer & 1 > 0) & (pair_count > 0))
+                if len(own):
+                    of = Distinct(context[first[own]])
+                    yield _rows(len(of.values), context=words.values[of.values].view(np.int64),
+                                freed=np.bincount(of.place, (pair_count * (1 - factor))[own]),
+                                covered=np.bincount(of.place, chance[words.place[first[own]]]))
+
+    return score
+
+
+SCORED = pa.schema([("row", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("partial", pa.float64()),
+                    ("backed_off", pa.list_(pa.int64())), ("context", pa.int64()), ("freed", pa.float64()), ("covered", pa.float64())])
+
+
+SCORED_TYPES = ("row long, n_tokens long, n_known long, base_score double, partial double, backed_off array<long>, "
+                "context long, freed double, covered double")
+
+
+def _rows(n: int, **columns) -> pa.RecordBatch:
+    """Rows of ``SCORED``, null in the columns not given."""
+    return pa.RecordBatch.from_arrays(
+        [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n, f.type) for f in SCORED], schema=SCORED)
+
+
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession):
+    """Let Spark delete each query's shuffle files when it ends; the tables written here are all that later steps read."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
 
 
 def score_documents(docs: DataFrame, training: Column, doc_id: str = "doc_id") -> DataFrame:
@@ -126,14 +206,32 @@ def score_documents(docs: DataFrame, training: Column, doc_id: str = "doc_id") -
     texts), ``train_tokens``, ``base_score`` (word frequencies alone) and ``score``. A null text
     is empty, where ``training`` is null it is false, and repeated documents count each time.
     """
-    folder = new_run_dir(docs.sparkSession, "ngram_model")
-    rows = materialize(
-        docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("id"), F.coalesce(training, F.lit(False)).alias("training"),
-                    F.col("text").cast("string").alias("text")), f"{folder}/documents")
-    pairs = token_pairs(rows)
-    model = learn(pairs.where("training").select("context", "word", "n"), folder)
-    sums = score(pairs, model).groupBy("row").agg(
-        F.sum("n").alias("n_tokens"), F.sum(F.when(F.col("word_count") > 0, F.col("n")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("n") * F.col("base_log")).alias("base_score"), F.sum(F.col("n") * F.col("log")).alias("score"))
-    return rows.select("row", F.col("id").alias(doc_id), "training").join(sums, "row").withColumn(
-        "train_tokens", F.lit(model.tokens).cast("long")).drop("row")
+    spark = docs.sparkSession
+    folder = new_run_dir(spark, "ngram_model")
+    with _short_lived_shuffles(spark):
+        rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("id"), F.coalesce(training, F.lit(False)).alias("training"),
+                           F.col("text").cast("string").alias("text"))
+        id_type = rows.schema["id"].dataType.simpleString()
+        packed = materialize(
+            rows.mapInArrow(_pack, f"block long, row array<long>, id array<{id_type}>, training array<boolean>, text array<string>"), f"{folder}/blocks")
+        # Half as many parts as blocks: a part then holds at most as many hashes as two blocks, at any size.
+        bits = math.ceil(math.log2(max(packed.count() / 2, 1)))
+        asked = packed.select("block", "training", "text").mapInArrow(_ask(bits), "block long, kind long, part long, asked binary, n binary")
+        answers = materialize(
+            asked.groupBy("kind", "part").applyInArrow(_answer, "block long, kind long, part long, answer binary, summary array<long>"), f"{folder}/answers")
+        summary = {r.kind: r[1:] for r in answers.where("summary is not null").groupBy("kind").agg(
+            *[F.sum(F.col("summary")[i]) for i in range(SMALL_COUNTS + 3)]).collect()}
+        tokens, distinct = summary.get(WORDS, (0, 0))[:2]
+        factors = discounts(dict(enumerate(summary.get(PAIRS, ())[2:], 1)))
+
+        of_block = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("kind", "part", "answer"))).alias("answers"))
+        scored = materialize(
+            packed.select("block", "row", "text").join(of_block, "block").mapInArrow(_score(tokens, distinct, factors), SCORED_TYPES), f"{folder}/scored")
+
+    weights = scored.where("context is not null").groupBy("context").agg(F.log10((F.sum("freed") + 1) / (1 - F.sum("covered"))).alias("weight"))
+    backed_off = scored.where("row is not null").select("row", F.explode("backed_off").alias("context")).join(weights, "context").groupBy("row").agg(
+        F.sum("weight").alias("weight"))
+    ids = packed.select(F.explode(F.arrays_zip("row", "id", "training")).alias("text")).select("text.*")
+    return ids.join(scored.where("row is not null"), "row").join(backed_off, "row", "left").select(
+        F.col("id").alias(doc_id), "training", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score",
+        (F.col("partial") + F.coalesce("weight", F.lit(0.0))).alias("score"))

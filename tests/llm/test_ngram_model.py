@@ -2,13 +2,15 @@
 
 import math
 import os
+import random
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from flowsieve.llm.ngram_model import learn, score, score_documents, token_pairs
-from flowsieve.session import new_run_dir
+from flowsieve.llm import ngram_model
+from flowsieve.llm.ngram_model import discounts, score_documents
 
 
 def tokens(text):
@@ -30,15 +32,49 @@ def test_base_scores_match_plain_counts(spark):
         assert got[i].score < 0
 
 
-def test_chances_in_every_context_add_up_to_one(spark):
-    texts = ["a b a b c", "a b c d", "b c a a a", "d", "a b a b a b a b a b a b a b"]
-    rows = spark.createDataFrame([(i, True, t) for i, t in enumerate(texts)], "row long, training boolean, text string")
-    model = learn(token_pairs(rows).select("context", "word", "n"), new_run_dir(spark, "test"))
-    words = model.words.select("word").union(spark.createDataFrame([(99,)], "word long"))
-    contexts = model.contexts.select("context").union(spark.createDataFrame([(98,)], "context long"))
-    every = [(c.context, w.word) for c in contexts.collect() for w in words.collect()]
-    sums = score(spark.createDataFrame(every, "context long, word long"), model).groupBy("context").agg(F.sum(F.pow(F.lit(10.0), "log")).alias("p"))
-    assert sums.count() == 6 and all(r.p == pytest.approx(1, abs=1e-9) for r in sums.collect())
+class PlainModel:
+    """The same model with dictionaries, one text after another."""
+
+    def __init__(self, texts):
+        runs = [tokens(t) for t in texts]
+        self.words = Counter(w for run in runs for w in run)
+        self.pairs = Counter(p for run in runs for p in zip([None, *run], run))
+        self.factors = discounts(Counter(self.pairs.values()))
+        self.total = sum(self.words.values()) + 0.1 * (len(self.words) + 1)
+
+    def plain(self, word):
+        return (self.words[word] + 0.1) / self.total
+
+    def kept(self, pair):
+        n = self.pairs[pair]
+        return n * (self.factors[n - 1] if 0 < n <= len(self.factors) else 1)
+
+    def chance(self, context, word):
+        among = self.words[context] + 1
+        if self.pairs[context, word]:
+            return self.kept((context, word)) / among
+        seen = [w for c, w in self.pairs if c == context and self.pairs[c, w]]
+        left = 1 - sum(self.kept((context, w)) for w in seen) / among
+        return self.plain(word) * left / (1 - sum(map(self.plain, seen)))
+
+    def score(self, text):
+        run = tokens(text)
+        return sum(math.log10(self.chance(c, w)) for c, w in zip([None, *run], run))
+
+
+@pytest.mark.parametrize("block_bytes", [1, 100, 1 << 24])
+def test_scores_match_a_plain_model_whose_chances_add_up_to_one(spark, monkeypatch, block_bytes):
+    draw = random.Random(3)
+    texts = [" ".join(draw.choice("aaaabbbccdefgh") * draw.randint(1, 2) for _ in range(draw.randint(0, 30))) for _ in range(60)]
+    texts += [None, "", "never seen words", "a never a", "the " * 3000, texts[0], texts[0]]
+    training = [i % 4 != 0 for i in range(len(texts))]
+    model = PlainModel([t for t, known in zip(texts, training) if known])
+    for context in [*model.words, "unknown"]:
+        assert sum(model.chance(context, w) for w in [*model.words, "unknown"]) == pytest.approx(1, abs=1e-9)
+    monkeypatch.setattr(ngram_model, "_pack", partial(ngram_model._pack, size=block_bytes))
+    docs = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "doc_id string, text string").repartition(3)
+    got = {int(r.doc_id): r.score for r in score_documents(docs, F.col("doc_id").cast("int") % 4 != 0).collect()}
+    assert got == {i: pytest.approx(model.score(t), rel=1e-9) for i, t in enumerate(texts)}
 
 
 def test_held_out_texts_gain_from_context(spark, data_root):
