@@ -243,21 +243,20 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str,
-                             bins: int = QUANTILE_BINS, accuracy: int = 10_000) -> DataFrame:
+                             bins: int = QUANTILE_BINS, accuracy: int = 1_000) -> DataFrame:
     """The ``bins - 1`` equal-count cut points of each feature over the training rows.
 
-    One aggregation computes all 78 sketches with map-side combine; the rank error is
-    at most ``n / accuracy``.
+    Each task sketches its own rows, and the sketches of a feature meet in a task of their
+    own; the rank error is at most ``n / accuracy``.
     """
     train = pl.training_rows(_labelled(spark, data_dir))
     qs = [q / bins for q in range(1, bins)]
-    sketches = train.agg(*[F.percentile_approx(c, qs, accuracy).alias(c) for c in FEATURES])
-    per_feature = sketches.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(c).alias("cuts")) for c in FEATURES
-    ])).alias("f"))
-    return per_feature.select(
-        F.col("f.feature").alias("feature"), F.posexplode("f.cuts").alias("i", "value")
-    ).select("feature", (F.col("i") + 1).cast("int").alias("q"), "value")
+    values = train.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in FEATURES
+    ])).alias("f")).select("f.*")
+    cuts = values.groupBy("feature").agg(F.percentile_approx("value", qs, accuracy).alias("cuts"))
+    return cuts.select("feature", F.posexplode("cuts").alias("i", "value")).select(
+        "feature", (F.col("i") + 1).cast("int").alias("q"), "value")
 
 
 def named_verdicts(spark: SparkSession, data_dir: str, safe_label: str = SAFE_LABEL) -> DataFrame:
