@@ -2,11 +2,13 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and returns the documents it keeps; the last
 returns the packed pieces. Every stage's result is written before the next one reads it, so
-a lost executor costs no more than the stage at hand. Document ids must be unique.
+a lost executor costs no more than the stage at hand. Documents are judged row by row, so ids
+may repeat or be missing.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,35 +17,60 @@ from flowsieve.llm.jobs import rank_file
 from flowsieve.session import materialize, new_run_dir, table
 
 
+# Tells every row from all others.
+KEY = "_row_key"
+
+
+def _keyed(spark: SparkSession, docs: DataFrame, stage: str) -> DataFrame:
+    """``docs`` with a ``KEY`` that stays the same however often they are read.
+
+    It is the row's place in its Parquet file. Documents that do not come straight from
+    Parquet files are written first.
+    """
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    # Behind any further step, such as a join, several rows could have the same place.
+    if docs._jdf.queryExecution().analyzed().children().isEmpty():
+        try:
+            return docs.withColumn(KEY, place)
+        except AnalysisException:  # not from Parquet files
+            pass
+    return materialize(docs, new_run_dir(spark, stage)).withColumn(KEY, place)
+
+
 def _without(spark: SparkSession, docs: DataFrame, rejected: DataFrame, stage: str) -> DataFrame:
-    """The documents whose ids are not among ``rejected``.
+    """The rows of ``docs`` whose keys are not among ``rejected``, without the key.
 
-    The ids are written first, so that Spark knows their size when it chooses the join.
+    The keys are written first, so that Spark knows their size when it chooses the join.
     """
-    return docs.join(materialize(rejected.select("doc_id"), new_run_dir(spark, stage)), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(materialize(rejected.select(KEY), new_run_dir(spark, stage)), KEY, "left_anti").select(docs.columns).drop(KEY)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that have no letter and so no language."""
-    found = language_id.identify_languages(docs, language_id.sample_languages(docs))
+    docs = _keyed(spark, docs, "language_input")
+    found = language_id.identify_languages(docs, language_id.sample_languages(docs), KEY)
     return _without(spark, docs, found.where(F.col("lang_pred") == language_id.UNKNOWN), "unknown_languages")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    found = near_duplicates.near_duplicate_groups(docs)
-    return _without(spark, docs, found.where("doc_id != component_id"), "duplicates")
+    """Keep one document of every group of near duplicates: that with the smallest id, if any has one."""
+    docs = _keyed(spark, docs, "duplicates_input")
+    order = F.struct(F.col("doc_id").isNull().alias("nameless"), F.col("doc_id"), F.col(KEY))
+    found = near_duplicates.near_duplicate_groups(docs.select(order.alias("place"), "text"), "place")
+    return _without(spark, docs, found.where("place != component_id").select(f"place.{KEY}"), "duplicates")
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents with a twentieth or more of their words from benchmark items."""
-    found = decontamination.benchmark_overlap(docs, table(spark, data_dir, "benchmark"))
+    docs = _keyed(spark, docs, "decontamination_input")
+    found = decontamination.benchmark_overlap(docs, table(spark, data_dir, "benchmark"), KEY)
     return _without(spark, docs, found.where(decontamination.is_contaminated()), "contaminated")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind; every document stays."""
-    masked = personal_data.mask_spans(docs, personal_data.find_personal_data(docs))
+    docs = _keyed(spark, docs, "personal_data_input")
+    masked = personal_data.mask_spans(docs, personal_data.find_personal_data(docs, KEY), KEY).drop(KEY)
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -25,6 +25,23 @@ def test_stages_take_effect(spark, data_root):
     assert {r.doc_id for r in corpus_pipeline.pack(spark, docs, folder).collect()} == {1, 7, 8}
 
 
+def test_repeated_and_missing_ids(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    item = spark.read.parquet(os.path.join(folder, "benchmark.parquet")).first().text
+    rng = random.Random(5)
+    prose = lambda: " ".join("".join(rng.choice("aeionrst") for _ in range(5)) for _ in range(60))
+    twice, clean, other, nameless, copied = (prose() for _ in range(5))
+    mail = " mail a@b.example now"
+    rows = [(1, twice + mail), (1, twice + mail), (1, twice + mail), (2, "12 34"), (2, clean), (3, item), (3, other + mail), (3, prose() + mail),
+            (None, "56 78"), (None, item), (None, nameless + mail), (None, nameless + mail), (None, copied), (9, copied)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, folder)
+    masked = " mail [email] now"
+    want = [(1, twice + masked), (2, clean), (3, other + masked), (3, rows[7][1].replace(mail, masked)), (None, nameless + masked), (9, copied)]
+    assert sorted(((r.doc_id, r.text) for r in docs.collect()), key=str) == sorted(want, key=str)
+
+
 def test_whole_run(spark, data_root):
     out = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001"))
     assert out.count() > 0 and "sequence_id" in out.columns
