@@ -46,9 +46,16 @@ def _without(spark: SparkSession, docs: DataFrame, rejected: DataFrame, stage: s
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that have no letter and so no language."""
+    """Drop documents that have no letter and so no language.
+
+    Without a labelled document to learn from, every language is unknown; then only the
+    letters count.
+    """
+    samples = language_id.sample_languages(docs)
+    if not samples:
+        return docs.where(language_id.has_letter(F.col("text")))
     docs = _keyed(spark, docs, "language_input")
-    found = language_id.identify_languages(docs, language_id.sample_languages(docs), KEY)
+    found = language_id.identify_languages(docs, samples, KEY)
     return _without(spark, docs, found.where(F.col("lang_pred") == language_id.UNKNOWN), "unknown_languages")
 
 

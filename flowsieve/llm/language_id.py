@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.llm.words import blocks
@@ -178,6 +178,11 @@ def sample_languages(labelled: DataFrame, doc_id: str = "doc_id", language: str
     return texts
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter of any script; false for null."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def identify_languages(docs: DataFrame, samples: dict[str, bytes], doc_id: str = "doc_id") -> DataFrame:
     """The language of every text: one of ``samples``, or ``und`` for one without a letter.
 
@@ -188,5 +193,5 @@ def identify_languages(docs: DataFrame, samples: dict[str, bytes], doc_id: str =
     learned = tuple(sorted(samples.items()))
     kind = docs.schema[doc_id].dataType.simpleString()
     text = F.col("text").cast("string")
-    return docs.select(F.col(doc_id).alias("id"), F.lower(text).alias("text"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("has_letter")).mapInArrow(
+    return docs.select(F.col(doc_id).alias("id"), F.lower(text).alias("text"), has_letter(text).alias("has_letter")).mapInArrow(
         lambda rows: _predict(rows, learned), f"id {kind}, lang_pred string, score double").withColumnRenamed("id", doc_id)

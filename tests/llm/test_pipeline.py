@@ -42,6 +42,12 @@ def test_repeated_and_missing_ids(spark, data_root):
     assert sorted(((r.doc_id, r.text) for r in docs.collect()), key=str) == sorted(want, key=str)
 
 
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "plain words", None), (2, "12 34", None), (3, None, "en"), (4, "été", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 4]
+
+
 def test_whole_run(spark, data_root):
     out = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001"))
     assert out.count() > 0 and "sequence_id" in out.columns
