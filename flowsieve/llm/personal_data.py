@@ -98,9 +98,10 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id") -> DataFrame:
                 F.when(words(2) != "", F.lower(F.concat_ws(" ", words(1), words(2)))).alias("context")),
         f"{run}/spans")
     known = spans.where("base")
+    # A token that shares characters with a pattern's span is that span's own value, with
+    # punctuation or in part: neither an unknown value of its context nor news.
     contexts = trusted_contexts(
-        spans.where("context is not null").select("context", "value"), known.select("value"), run)
-    # A token inside a pattern's own span is no news.
+        spans.where("(base or free) and context is not null").select("context", "value"), known.select("value"), run)
     revealed = spans.where("free and not base").join(contexts, "context", "left_semi")
     columns = ["row", "kind", "rank", "start", "end", "base"]
     per_row = spans_per_row(known.select(*columns).unionByName(revealed.select(*columns)), KINDS)

@@ -99,6 +99,16 @@ def test_contexts_reveal_unknown_identifiers(spark):
     assert masked[11] == rows[7][1] and masked[12] is None
 
 
+def test_punctuation_and_spaces_in_known_values_cost_no_trust(spark):
+    cards = [next(c for c in (f"{4000 + i} 1111 1111 111{d}" for d in range(10)) if luhn(c)) for i in range(6)]
+    rows = [(i, f"please write to u{i}@mail.example, or call") for i in range(6)]
+    rows += [(10 + i, f"paid by card number {c} today") for i, c in enumerate(cards)]
+    rows += [(20, "please write to staff#0042 today"), (21, "paid by card number ZX-77 today")]
+    got = {r.doc_id: r["all"] for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[20] == "revealed:16:26" and got[21] == "revealed:20:25"
+    assert got[0] == "email:16:31" and got[10] == "card:20:39"
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert find_secrets(docs).count() == find_personal_data(docs).count() == 0
