@@ -9,6 +9,8 @@ Everything runs as SQL functions.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,9 @@ ACCESS_KEY = r"AKIA[A-Z0-9]{14,}+"
 HEXADECIMAL = r"[0-9a-f]{16,}+"
 ASSIGNED_LENGTH = 12
 # A token of 20 or more credential characters, at least one of them a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,64}[0-9])[A-Za-z0-9+/_=-]{20,}+"
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}+"
+# All characters that a value of any pattern can have.
+CHARACTERS = string.ascii_letters + string.digits + "+/_.=-"
 KINDS = ["assign", "access", "hex"]
 PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|your[-_]?|xxxx|0000|1234"
 # A value held by more owners than this is a copied example.
@@ -30,7 +34,8 @@ LIVE_OWNERS = 1
 
 def looks_random(value: Column) -> Column:
     """Ten or more different characters, digits and letters, and no placeholder word."""
-    letters = F.size(F.array_distinct(F.split(F.left(value, F.lit(4096)), "")))
+    # Searched for one by one, so that a value of megabytes is not taken apart.
+    letters = F.aggregate(F.split(F.lit(" ".join(CHARACTERS)), " "), F.lit(0), lambda n, c: n + F.contains(value, c).cast("int"))
     return value.rlike("[0-9]") & value.rlike("[A-Za-z]") & ~value.rlike(PLACEHOLDER) & (letters >= 10)
 
 

@@ -87,6 +87,13 @@ def test_ownership_separates_examples_from_live_values(spark):
     assert got[5]["all"] == got[5].base == "assign:0:26" and got[5].n_copied == 1
 
 
+def test_long_tokens_are_judged_whole(spark):
+    late_digit, late_variety = "Qwertyuiop" * 8 + "7", "z7" * 3000 + "BcDeFgHiJk"
+    rows = [(1, late_digit, "a"), (2, f"see {late_variety}", "a"), (3, "a7BcDeFgH" * 3, "a"), (4, "Qwertyuiop" * 8, "a")]
+    got = {r.doc_id: r["all"] for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got == {1: "owned:0:81", 2: "owned:4:6014", 3: "", 4: ""}
+
+
 def test_contexts_reveal_unknown_identifiers(spark):
     rows = [(i, f"please write to u{i}@mail.example or call") for i in range(6)]
     rows += [(10, "please write to staff#0042 today"), (11, "the year was 1999 then"), (12, None)]
