@@ -17,6 +17,7 @@ from flowsieve.llm import (
     packing,
     personal_data,
     repeated_text,
+    url_filters,
     warc,
 )
 from flowsieve.session import materialize, new_run_dir, table
@@ -115,3 +116,19 @@ def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
         "key", F.octet_length("payload").cast("long").alias("payload_bytes"), warc.base32_sha1("payload").alias("payload_digest"))
     return warc.read_headers(spark, folder).join(payloads, "key").select(
         F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+# Hosts and paths whose pages are known to be wanted or not.
+PAGE_RULES = [
+    url_filters.UrlRule("allow", "com", "/"),
+    url_filters.UrlRule("block", "example.com", "/en/"),
+    url_filters.UrlRule("allow", "www.example.com", "/en/"),
+    url_filters.UrlRule("block", "net", "/es/"),
+    url_filters.UrlRule("block", "net", "/fr/"),
+]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages to allow or block by their URL: by written rules, else by what these have in common."""
+    judged = url_filters.judge_urls(table(spark, data_dir, "pages").select("page_id", "url"), PAGE_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
