@@ -12,6 +12,7 @@ from flowsieve.llm import (
     decontamination,
     fingerprints,
     language_id,
+    lexical_search,
     near_duplicates,
     ngram_model,
     packing,
@@ -132,3 +133,8 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pages to allow or block by their URL: by written rules, else by what these have in common."""
     judged = url_filters.judge_urls(table(spark, data_dir, "pages").select("page_id", "url"), PAGE_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that are most like each benchmark item, word by word."""
+    return lexical_search.rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
