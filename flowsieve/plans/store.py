@@ -231,7 +231,7 @@ def append_partial_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return combined.select("_id", *SUMMARY_FIELDS, _all_null(OTHER_FEATURES).alias("partial"))
 
 
-def _update_values(updated: Column, removed: Column) -> list[Column]:
+def update_values(updated: Column, removed: Column) -> list[Column]:
     """Per summary field: ``struct(touched, value)`` of one update event."""
     fields = F.from_json(updated, "map<string,string>")
     out = []
@@ -285,7 +285,7 @@ def apply_store_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     updates = ev.where(F.col("operationType") == "update").select(
         "doc_id", "ord",
-        *_update_values(F.col("updateDescription.updatedFields"), F.col("updateDescription.removedFields")),
+        *update_values(F.col("updateDescription.updatedFields"), F.col("updateDescription.removedFields")),
     )
     after_base = updates.join(base.select("doc_id", "base_ord"), "doc_id").where(F.col("ord") > F.col("base_ord"))
     last_update = after_base.groupBy("doc_id").agg(

@@ -8,6 +8,7 @@ Everything after the source is the same code for both.
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ MAX_BATCH_MESSAGES = "5000000"
 # A key whose value is a string that names no number.
 _TEXT_VALUE = r'("(?:[^"\\]|\\.)*+"\s*:\s*)"(?!(?:NaN|[+-]?(?:INF|Infinity))")(?:[^"\\]|\\.)*+"'
 
+# One of these stands before any string that is a value: its quote, or more white space than one space.
+_TEXT_STARTS = [':"', ': "', ":  ", ": \t", ": \r", ": \n", ":\t", ":\r", ":\n"]
+
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported topic as a batch table, spread over the cluster for parsing."""
@@ -77,7 +81,9 @@ def parse_flows(decoded: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """
     keep_cols = ["topic", "partition", "offset", "timestamp"] if keep is None else keep
     # The parser skips a string where it expects a number, and an earlier value of the key would stay.
-    numbers = F.regexp_replace("json_str", _TEXT_VALUE, "$1null")
+    # Few payloads have any string as a value, and only these are searched.
+    text = reduce(lambda a, b: a | b, [F.col("json_str").contains(start) for start in _TEXT_STARTS])
+    numbers = F.when(text, F.regexp_replace("json_str", _TEXT_VALUE, "$1null")).otherwise(F.col("json_str"))
     parsed = decoded.select(*keep_cols, F.from_json(numbers, raw_flow_schema(), {"allowSingleQuotes": "false"}).alias("f"))
     return parsed.select(
         *keep_cols,
