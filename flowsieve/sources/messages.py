@@ -8,7 +8,6 @@ Everything after the source is the same code for both.
 from __future__ import annotations
 
 import json
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +20,11 @@ from flowsieve.session import spread, table
 MAX_BATCH_MESSAGES = "5000000"
 
 
+# The parser's column for payloads that it can't read in full.
+_REJECTED = "rejected"
 # A key whose value is a string that names no number.
 _TEXT_VALUE = r'("(?:[^"\\]|\\.)*+"\s*:\s*)"(?!(?:NaN|[+-]?(?:INF|Infinity))")(?:[^"\\]|\\.)*+"'
 
-# One of these stands before any string that is a value: its quote, or more white space than one space.
-_TEXT_STARTS = [':"', ': "', ":  ", ": \t", ": \r", ": \n", ":\t", ":\r", ":\n"]
-
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported topic as a batch table, spread over the cluster for parsing."""
@@ -80,11 +78,13 @@ def parse_flows(decoded: DataFrame, keep: list[str] | None = None) -> DataFrame:
     repeated key wins; a null, empty or non-object payload gives all nulls.
     """
     keep_cols = ["topic", "partition", "offset", "timestamp"] if keep is None else keep
-    # The parser skips a string where it expects a number, and an earlier value of the key would stay.
-    # Few payloads have any string as a value, and only these are searched.
-    text = reduce(lambda a, b: a | b, [F.col("json_str").contains(start) for start in _TEXT_STARTS])
-    numbers = F.when(text, F.regexp_replace("json_str", _TEXT_VALUE, "$1null")).otherwise(F.col("json_str"))
-    parsed = decoded.select(*keep_cols, F.from_json(numbers, raw_flow_schema(), {"allowSingleQuotes": "false"}).alias("f"))
+    schema = raw_flow_schema().add(_REJECTED, "string")
+    parse = lambda text: F.from_json(text, schema, {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _REJECTED})
+    parsed = decoded.select(*keep_cols, parse(F.col("json_str")).alias("f"))
+    # The parser skips a string where it expects a number, and an earlier value of the key would
+    # stay. It reports such payloads, so only these are searched for strings and parsed again.
+    again = parse(F.regexp_replace(F.col("f")[_REJECTED], _TEXT_VALUE, "$1null"))
+    parsed = parsed.select(*keep_cols, F.when(F.col("f")[_REJECTED].isNotNull(), again).otherwise(F.col("f")).alias("f"))
     return parsed.select(
         *keep_cols,
         *[F.col("f").getField(raw).alias(clean) for raw, clean in zip(RAW_FEATURE_NAMES, FEATURES)],
