@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.llm.spans import matches, outside_base, places, spans_per_row
+from flowsieve.llm.spans import last_words, matches, outside_base, places, spans_per_row, words_before
 from flowsieve.session import materialize, new_run_dir
 
 # Possessive, and only from where a run of characters starts: linear in the text's length.
@@ -28,13 +28,20 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 IDENTIFIER = r"(?<!\S)(?=[^\s0-9]*+[0-9])\S++"
 KINDS = ["email", "ip", "card", "phone"]
 
-CONTEXT = r"(\S+)\s+(\S+)\s*$"
 ROUNDS = 3
 # Distinct known identifiers that a context must introduce before it reveals others.
 SUPPORT = 3
 CONFIDENCE = 0.5
 
 
+def unused_name(name: str, docs: DataFrame) -> str:
+    """``name``, with as many ``_`` behind it as it takes to differ from all columns."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def _luhn(digits: Column) -> Column:
     """Whether the check digit of a string of digits is right."""
     doubled = lambda d: F.when(d > 4, 2 * d - 9).otherwise(2 * d)
@@ -88,14 +95,14 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     found = materialize(
         docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("id"),
                     F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-        .select("row", "id", F.concat(*(F.coalesce(matches("text", k, i, p), none) for i, (k, p) in enumerate(patterns))).alias("found")),
+        .select("row", "id", F.concat(*(F.coalesce(matches("text", k, i, p, last_words), none) for i, (k, p) in enumerate(patterns))).alias("found")),
         f"{run}/found")
-    words = lambda i: F.regexp_extract("before", CONTEXT, i)
+    first, second = words_before()
     spans = materialize(
         places(found.where(F.size("found") > 0).select("row", F.explode("found").alias("m")).select("row", "m.*"))
+        .withColumn("context", F.when(second != "", F.lower(F.concat_ws(" ", first, second))))
         .where(_valid("kind", "value")).withColumn("base", F.col("kind") != "revealed").withColumn("free", outside_base())
-        .select("row", "kind", "rank", "start", "end", "base", "free", "value",
-                F.when(words(2) != "", F.lower(F.concat_ws(" ", words(1), words(2)))).alias("context")),
+        .select("row", "kind", "rank", "start", "end", "base", "free", "value", "context"),
         f"{run}/spans")
     known = spans.where("base")
     # A token that shares characters with a pattern's span is that span's own value, with
@@ -110,29 +117,32 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id") -> DataFrame:
         F.coalesce("base", F.lit("")).alias("base"), F.coalesce("all", F.lit("")).alias("all"))
 
 
-def _masked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = []
-        for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
-            if spans:
-                at, parts = 0, []
-                for kind, start, end in (s.split(":") for s in spans.split(",")):
-                    start, end = max(at, int(start)), int(end)
-                    if start < end:
-                        parts += [text[at:start], f"[{kind}]"]
-                        at = end
-                text = "".join([*parts, text[at:]])
-            texts.append(text)
-        place = batch.schema.get_field_index("text")
-        batch = batch.set_column(place, "text", pa.array(texts, pa.string()))
-        yield batch.drop_columns(["spans"])
+def _mask(text: str | None, spans: str | None) -> str | None:
+    if not spans:
+        return text
+    at, parts = 0, []
+    for kind, start, end in (s.split(":") for s in spans.split(",")):
+        start, end = max(at, int(start)), int(end)
+        if start < end:
+            parts += [text[at:start], f"[{kind}]"]
+            at = end
+    return "".join([*parts, text[at:]])
 
 
 def mask_spans(docs: DataFrame, found: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     """``docs`` with each span of ``found.all`` in ``text`` replaced by its kind in brackets.
 
-    Ids must be unique; documents without a row in ``found`` stay as they are.
+    Ids must be unique; documents without a row in ``found`` stay as they are, and so do all
+    other columns, whatever their names.
     """
-    spans = found.where("`all` != ''").select(doc_id, F.col("all").alias("spans"))
+    spans = unused_name("spans", docs)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.join(spans, doc_id, "left").select(*docs.columns, "spans").mapInArrow(_masked, schema)
+
+    def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = map(_mask, batch.column("text").to_pylist(), batch.column(spans).to_pylist())
+            batch = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+            yield batch.drop_columns([spans])
+
+    wanted = found.where("`all` != ''").select(doc_id, F.col("all").alias(spans))
+    return docs.join(wanted, doc_id, "left").select(*docs.columns, spans).mapInArrow(mask, schema)

@@ -6,26 +6,50 @@ one pass, and running sums of their lengths give starts and ends in code points.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def matches(text: Column | str, kind: str, rank: int, pattern: str) -> Column:
+def _end(text: Column) -> Column:
+    return F.right(text, F.lit(60))
+
+
+def matches(text: Column | str, kind: str, rank: int, pattern: str, end: Callable[[Column], Column] = _end) -> Column:
     """Every match of a Java pattern, leftmost first, as an array.
 
     Each has its kind, the kind's rank (which orders spans of equal start), its number,
-    its value, the length of the text since the match before it, and the last 60 characters
-    of that text.
+    its value, the length of the text since the match before it, and the ``end`` of that text,
+    by default its last 60 characters.
     """
     text = F.col(text) if isinstance(text, str) else text
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.transform(F.split(text, pattern, -1), lambda x: F.struct(F.length(x).alias("skipped"), F.right(x, F.lit(60)).alias("before")))
+    between = F.transform(F.split(text, pattern, -1), lambda x: F.struct(F.length(x).alias("skipped"), end(x).alias("before")))
     both = F.transform(F.arrays_zip(found.alias("value"), between.alias("between")), lambda x, i: F.struct(
         F.lit(kind).alias("kind"), F.lit(rank).alias("rank"), i.alias("number"), x["value"].alias("value"),
         x["between"]["skipped"].alias("skipped"), x["between"]["before"].alias("before")))
     return F.when(F.size(found) > 0, F.slice(both, 1, F.size(found)))
 
 
+def last_words(text: Column) -> Column:
+    """The end of a text from the space before its last two words on; all of it if it has fewer."""
+    end = F.regexp_extract(text, r"\s\S+\s+\S+\s*\z", 0)
+    return F.when(end != "", end).otherwise(text)
+
+
+def words_before(row: str = "row") -> tuple[Column, Column]:
+    """The two words before each exploded match, as the text has them; empty if there are fewer.
+
+    Needs matches with :func:`last_words`. Words may themselves hold matches, so the texts
+    around the two matches before are put together again.
+    """
+    earlier = Window.partitionBy(row, "kind").orderBy("number")
+    text = F.concat_ws("", *(F.lag(c, n).over(earlier) for n in (2, 1) for c in ("before", "value")), "before")
+    words = lambda i: F.regexp_extract(text, r"(\S+)\s+(\S+)\s*\z", i)
+    return words(1), words(2)
+
+
 def places(found: DataFrame, row: str = "row") -> DataFrame:
     """Add ``start`` and ``end`` (exclusive) to exploded matches; ``row`` names their text."""
     so_far = Window.partitionBy(row, "kind").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)

@@ -42,6 +42,18 @@ def test_repeated_and_missing_ids(spark, data_root):
     assert sorted(((r.doc_id, r.text) for r in docs.collect()), key=str) == sorted(want, key=str)
 
 
+def test_columns_of_any_name_stay(spark, data_root):
+    rng = random.Random(6)
+    texts = {i: " ".join("".join(rng.choice("aeionrst") for _ in range(5)) for _ in range(60)) for i in range(4)}
+    rows = [(i, t + " mail a@b.example now", "en", f"spans {i}", i, "k", "c") for i, t in texts.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, spans string, _row_key long, key string, component_id string")
+    columns = docs.columns
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, os.path.join(data_root, "sf0.001"))
+        assert docs.columns == columns
+    assert sorted(map(tuple, docs.collect())) == [(i, t + " mail [email] now", *r[2:]) for (i, t), r in zip(texts.items(), rows)]
+
+
 def test_unlabelled_documents_stay(spark):
     rows = [(1, "plain words", None), (2, "12 34", None), (3, None, "en"), (4, "été", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")

@@ -106,6 +106,16 @@ def test_contexts_reveal_unknown_identifiers(spark):
     assert masked[11] == rows[7][1] and masked[12] is None
 
 
+def test_contexts_are_the_two_words_before_whatever_they_hold(spark):
+    """Digits in these words and great length neither hide an identifier nor mix up two contexts."""
+    long = "x" * 80
+    rows = [(i, f"please write2 to{i % 2} u{i}@mail.example or call") for i in range(8)]
+    rows += [(10 + i, f"a{long} is v{i}@mail.example or so") for i in range(4)]
+    rows += [(20, "please write2 to1 staff#0042 today"), (21, f"a{long} is staff#0043"), (22, f"b{long} is staff#0044"), (23, "write to1 staff#0045")]
+    got = {r.doc_id: r["all"] for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[20] == "revealed:18:28" and got[21] == "revealed:85:95" and got[22] == got[23] == ""
+
+
 def test_punctuation_and_spaces_in_known_values_cost_no_trust(spark):
     cards = [next(c for c in (f"{4000 + i} 1111 1111 111{d}" for d in range(10)) if luhn(c)) for i in range(6)]
     rows = [(i, f"please write to u{i}@mail.example, or call") for i in range(6)]
