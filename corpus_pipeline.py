@@ -17,32 +17,31 @@ from flowsieve.llm.jobs import rank_file
 from flowsieve.session import materialize, new_run_dir, table
 
 
-# Tells every row from all others.
-KEY = "_row_key"
+def _keyed(spark: SparkSession, docs: DataFrame, stage: str) -> tuple[DataFrame, str]:
+    """``docs`` with a key that tells every row from all others, and the key's name.
 
-
-def _keyed(spark: SparkSession, docs: DataFrame, stage: str) -> DataFrame:
-    """``docs`` with a ``KEY`` that stays the same however often they are read.
+    It stays the same however often they are read.
 
     It is the row's place in its Parquet file. Documents that do not come straight from
     Parquet files are written first.
     """
     place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
     # Behind any further step, such as a join, several rows could have the same place.
+    key = personal_data.unused_name("_row_key", docs)
     if docs._jdf.queryExecution().analyzed().children().isEmpty():
         try:
-            return docs.withColumn(KEY, place)
+            return docs.withColumn(key, place), key
         except AnalysisException:  # not from Parquet files
             pass
-    return materialize(docs, new_run_dir(spark, stage)).withColumn(KEY, place)
+    return materialize(docs, new_run_dir(spark, stage)).withColumn(key, place), key
 
 
-def _without(spark: SparkSession, docs: DataFrame, rejected: DataFrame, stage: str) -> DataFrame:
+def _without(spark: SparkSession, docs: DataFrame, rejected: DataFrame, key: str, stage: str) -> DataFrame:
     """The rows of ``docs`` whose keys are not among ``rejected``, without the key.
 
     The keys are written first, so that Spark knows their size when it chooses the join.
     """
-    return docs.join(materialize(rejected.select(KEY), new_run_dir(spark, stage)), KEY, "left_anti").select(docs.columns).drop(KEY)
+    return docs.join(materialize(rejected.select(key), new_run_dir(spark, stage)), key, "left_anti").select(docs.columns).drop(key)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -54,30 +53,35 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     samples = language_id.sample_languages(docs)
     if not samples:
         return docs.where(language_id.has_letter(F.col("text")))
-    docs = _keyed(spark, docs, "language_input")
-    found = language_id.identify_languages(docs, samples, KEY)
-    return _without(spark, docs, found.where(F.col("lang_pred") == language_id.UNKNOWN), "unknown_languages")
+    docs, key = _keyed(spark, docs, "language_input")
+    found = language_id.identify_languages(docs, samples, key)
+    return _without(spark, docs, found.where(F.col("lang_pred") == language_id.UNKNOWN), key, "unknown_languages")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of every group of near duplicates: that with the smallest id, if any has one."""
-    docs = _keyed(spark, docs, "duplicates_input")
-    order = F.struct(F.col("doc_id").isNull().alias("nameless"), F.col("doc_id"), F.col(KEY))
+    docs, key = _keyed(spark, docs, "duplicates_input")
+    order = F.struct(F.col("doc_id").isNull().alias("nameless"), F.col("doc_id"), F.col(key))
     found = near_duplicates.near_duplicate_groups(docs.select(order.alias("place"), "text"), "place")
-    return _without(spark, docs, found.where("place != component_id").select(f"place.{KEY}"), "duplicates")
+    return _without(spark, docs, found.where("place != component_id").select(f"place.{key}"), key, "duplicates")
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents with a twentieth or more of their words from benchmark items."""
-    docs = _keyed(spark, docs, "decontamination_input")
-    found = decontamination.benchmark_overlap(docs, table(spark, data_dir, "benchmark"), KEY)
-    return _without(spark, docs, found.where(decontamination.is_contaminated()), "contaminated")
+    docs, key = _keyed(spark, docs, "decontamination_input")
+    found = decontamination.benchmark_overlap(docs, table(spark, data_dir, "benchmark"), key)
+    return _without(spark, docs, found.where(decontamination.is_contaminated()), key, "contaminated")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data in the texts by its kind; every document stays."""
-    docs = _keyed(spark, docs, "personal_data_input")
-    masked = personal_data.mask_spans(docs, personal_data.find_personal_data(docs, KEY), KEY).drop(KEY)
+    """Replace personal data in the texts by its kind; every document stays.
+
+    ``n_chars``, where the documents have it, is their new length.
+    """
+    docs, key = _keyed(spark, docs, "personal_data_input")
+    masked = personal_data.mask_spans(docs, personal_data.find_personal_data(docs, key), key).drop(key)
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
