@@ -110,13 +110,22 @@ def edited_document_fingerprints(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive every page with each payload stored once, and read the archive back."""
-    folder = new_run_dir(spark, "web_archive")
-    warc.write_archive(table(spark, data_dir, "pages"), folder)
+    """Archive every page with each payload stored once, and read every record back.
+
+    What kind of record a page has is read from the record's own header. A payload whose
+    digest is not the header's stops the job.
+    """
+    folder, pages = new_run_dir(spark, "web_archive"), table(spark, data_dir, "pages")
+    warc.write_archive(pages, folder)
     payloads = warc.read_payloads(spark, folder).select(
-        "key", F.octet_length("payload").cast("long").alias("payload_bytes"), warc.base32_sha1("payload").alias("payload_digest"))
-    return warc.read_headers(spark, folder).join(payloads, "key").select(
-        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+        "key", F.octet_length("payload").cast("long").alias("payload_bytes"), warc.base32_sha1("payload").alias("found"))
+    records = warc.read_headers(spark, folder).select("key", "header").join(payloads, "key")
+    digest = warc.header_field("WARC-Payload-Digest")
+    page = lambda field: warc.header_field(field).cast(pages.schema["page_id"].dataType)
+    return records.select(
+        page("WARC-Record-ID").alias("page_id"), "payload_bytes",
+        F.when(digest == F.col("found"), digest).otherwise(F.raise_error(F.concat(F.lit("wrong digest in "), "header"))).alias("payload_digest"),
+        warc.header_field("WARC-Type").alias("record_type"), page("WARC-Refers-To").alias("refers_to"))
 
 
 # Hosts and paths whose pages are known to be wanted or not.

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 BREAK = "\r\n"
 RECORDS_PER_FILE = 5000
 BATCH_BYTES = 8 << 20
+# What the standard calls a revisit whose payload has the digest of the record that it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def base32_sha1(data: Column | str) -> Column:
@@ -34,6 +36,12 @@ def _header(*fields: tuple[str, Column]) -> Column:
     return F.concat(F.concat_ws(BREAK, F.lit("WARC/1.1"), *lines), F.lit(BREAK))
 
 
+def header_field(name: str, header: str = "header") -> Column:
+    """A field's value in a header block, null if it has none; ids and digests without what marks them as such."""
+    value = F.regexp_extract(header, rf"\n{name}: (?:<urn:page:|sha1:)?([^\r\n>]*)", 1)
+    return F.when(value != "", value)
+
+
 def write_archive(pages: DataFrame, folder: str, page_id: str = "page_id", url: str = "url", payload: str = "html",
                   least_bytes: int = 0) -> None:
     """Write every page as a record of the archive in ``folder``, which must not exist yet.
@@ -56,14 +64,14 @@ def write_archive(pages: DataFrame, folder: str, page_id: str = "page_id", url:
     stored.write.option("lineSep", BREAK * 2).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(f"{folder}/payloads")
 
     records = digested.select("id", "url", "key", F.octet_length("body").alias("size"), base32_sha1("body").alias("digest"))
-    first = records.groupBy("key").agg(F.min("id").alias("first_id"), F.count(F.when(F.col("id").isNull(), 1)).alias("nameless"))
+    first = records.groupBy("key").agg(F.min("id").alias("first_id"))
     again = (F.col("size") >= least_bytes) & ~F.coalesce(F.col("id") == F.col("first_id"), F.col("first_id").isNull())
     name = lambda i: F.concat(F.lit("<urn:page:"), F.col(i).cast("string"), F.lit(">"))
     records.join(first, "key").select("id", "url", "key", "size", "digest", F.when(again, F.col("first_id")).alias("refers_to")).select(
         "id", "key", F.when(F.col("refers_to").isNull(), "response").otherwise("revisit").alias("record_type"), "refers_to",
         _header(("WARC-Type", F.when(F.col("refers_to").isNull(), "response").otherwise("revisit")), ("WARC-Record-ID", name("id")),
                 ("WARC-Date", date), ("WARC-Target-URI", F.col("url")), ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
-                ("WARC-Refers-To", name("refers_to")), ("Content-Type", F.lit("text/html; charset=utf-8")),
+                ("WARC-Refers-To", name("refers_to")), ("WARC-Profile", F.when(F.col("refers_to").isNotNull(), SAME_PAYLOAD)), ("Content-Type", F.lit("text/html; charset=utf-8")),
                 ("Content-Length", F.col("size"))).alias("header"),
     ).write.parquet(f"{folder}/headers")
 

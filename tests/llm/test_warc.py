@@ -7,7 +7,9 @@ import os
 import glob
 
 import pytest
+from pyspark.sql import functions as F
 
+from flowsieve.llm import jobs
 from flowsieve.llm.warc import base32_sha1, read_headers, read_payloads, restore_records, write_archive
 from flowsieve.session import new_run_dir
 
@@ -57,3 +59,17 @@ def test_digest_and_empty_table(spark):
     assert spark.createDataFrame([(text,)], "t string").select(base32_sha1("t")).first()[0] == want
     folder = archive(spark, [])
     assert restore_records(spark, folder).count() == 0
+
+
+def test_the_job_believes_the_records_alone(spark, tmp_path, monkeypatch):
+    """What it reports is in the headers; one that is changed changes the result or stops it."""
+    spark.createDataFrame(PAGES, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    digest = lambda t: base64.b32encode(hashlib.sha1((t or "").encode()).digest()).decode()
+    least = {t or "": min(i for i, _, u in PAGES if i is not None and (u or "") == (t or "")) for _, _, t in PAGES}
+    want = [(i, len((t or "").encode()), digest(t), *(("response", None) if i == least[t or ""] else ("revisit", least[t or ""]))) for i, _, t in PAGES]
+    assert sorted(map(tuple, jobs.web_archive(spark, str(tmp_path)).collect()), key=str) == sorted(want, key=str)
+    monkeypatch.setattr(jobs.warc, "read_headers", lambda *a: read_headers(*a).withColumn("header", F.regexp_replace("header", "revisit\r", "metadata\r")))
+    assert {r.record_type for r in jobs.web_archive(spark, str(tmp_path)).collect()} == {"response", "metadata"}
+    monkeypatch.setattr(jobs.warc, "read_headers", lambda *a: read_headers(*a).withColumn("header", F.regexp_replace("header", "sha1:.", "sha1:9")))
+    with pytest.raises(Exception, match="wrong digest"):
+        jobs.web_archive(spark, str(tmp_path)).collect()
