@@ -30,17 +30,26 @@ _LETTERS = bytes(b if 0x61 <= b <= 0x7A or b >= 0x80 else b + 0x20 if 0x41 <= b
 
 
 class Model(NamedTuple):
-    """All languages' automata in one table: ``steps[state + symbol]`` is the next state or -1.
+    """All languages' automata, with room for the steps that exist and hardly any more.
 
-    Its last state has no way on.
+    A state's step for a symbol lies at ``base[state] + symbol``, if ``owner`` there is the
+    state. Every state's base is chosen so that its steps fall between those of others. The
+    last state has no way on.
     """
 
     languages: list[str]
     symbols: np.ndarray
-    steps: np.ndarray
+    base: np.ndarray
+    owner: np.ndarray
+    target: np.ndarray
     roots: np.ndarray
     bits: np.ndarray
 
+    def follow(self, state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """Each state's next one, or -1."""
+        at = self.base[state] + symbol
+        return np.where(self.owner[at] == state, self.target[at], -1)
+
 
 def letters(text: str | None) -> bytes:
     """A text's words with one space between them."""
@@ -83,24 +92,56 @@ def _fitted(samples: tuple[tuple[str, bytes], ...]) -> Model:
     return fit(dict(samples))
 
 
+def _packed(steps: list[list[tuple[int, int]]], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``base``, ``owner`` and ``target`` of one automaton, given each state's symbols and next states."""
+    size = sum(map(len, steps))
+    used = bytearray(2 * size + 2 * width)
+    base, first = np.zeros(len(steps), np.int32), width
+    # States with several steps look for a place where all of them fit ...
+    for state in sorted((s for s, some in enumerate(steps) if len(some) > 1), key=lambda s: -len(steps[s])):
+        at = first
+        while any(used[at + symbol] for symbol, _ in steps[state]):
+            at += 1
+            if at + width > len(used):
+                used.extend(bytes(len(used)))
+        for symbol, _ in steps[state]:
+            used[at + symbol] = 1
+        base[state] = at
+        if at > first + 50:  # it is crowded there
+            first = at
+    # ... and those with one take what is left.
+    single = [s for s, some in enumerate(steps) if len(some) == 1]
+    free = np.flatnonzero(np.frombuffer(used, np.uint8)[width:] == 0)[:len(single)] + width
+    if len(free) < len(single):
+        free = np.append(free, len(used) + np.arange(len(single) - len(free)))
+    base[single] = free - np.array([steps[s][0][0] for s in single], np.int64)
+    end = int(base.max(initial=0)) + width
+    owner, target = np.full(end, -1, np.int32), np.zeros(end, np.int32)
+    for state, some in enumerate(steps):
+        for symbol, following in some:
+            owner[base[state] + symbol], target[base[state] + symbol] = state, following
+    return base, owner, target
+
+
 def fit(samples: dict[str, bytes]) -> Model:
     """A model of the languages that have any text."""
     samples = {k: v for k, v in sorted(samples.items()) if v}
     used = sorted(set(b"".join(samples.values())))
     symbols = np.zeros(256, np.int64)  # symbol 0 stands for bytes that no sample has
     symbols[used] = np.arange(1, len(used) + 1)
-    width, tables, roots, size = len(used) + 1, [], [], 0
+    bases, owners, targets, roots, states, places = [], [], [], [], 0, 0
     for text in samples.values():
-        automaton = suffix_automaton(text)
-        table = np.full((len(automaton), width), -1, np.int32)
-        for state, steps in enumerate(automaton):
-            if steps:
-                table[state, symbols[list(steps)]] = [size + width * s for s in steps.values()]
-        roots.append(size)
-        size += table.size
-        tables.append(table.ravel())
-    tables.append(np.full(width, -1, np.int32))
-    return Model(list(samples), symbols, np.concatenate(tables), np.array(roots, np.int64),
+        base, owner, target = _packed([[(int(symbols[c]), s) for c, s in some.items()] for some in suffix_automaton(text)], len(used) + 1)
+        bases.append(base.astype(np.int64) + places)
+        owners.append(np.where(owner < 0, -1, owner + states))
+        targets.append(target + states)
+        roots.append(states)
+        states, places = states + len(base), places + len(owner)
+    bases.append(np.array([places]))
+    owners.append(np.full(len(used) + 1, -1))
+    targets.append(np.zeros(len(used) + 1, np.int64))
+    join = lambda parts: np.concatenate(parts).astype(np.int32)
+    return Model(list(samples), symbols, join(bases), join(owners), join(targets), np.array(roots, np.int64),
                  np.log2([len(t) + 1 for t in samples.values()]))
 
 
@@ -119,16 +160,16 @@ def count_phrases(model: Model, texts: list[bytes]) -> np.ndarray:
     order = np.argsort(-size, kind="stable")
     owner, start, size = owner[order], start[order], size[order]
     roots = model.roots[:, None]
-    stuck = len(model.steps) - int(model.symbols.max()) - 1
+    stuck = len(model.base) - 1
     state = np.full((len(roots), len(owner)), stuck)
     phrases = np.zeros(state.shape, np.int64)
     for step in range(int(size[0]) if len(size) else 0):
         active = int(np.searchsorted(-size, -step, "left"))
         symbol = model.symbols[data[start[:active] + step]]
-        following = model.steps[state[:, :active] + symbol]
+        following = model.follow(state[:, :active], symbol)
         ended = following < 0
         phrases[:, :active] += ended
-        again = model.steps[roots + symbol]  # the byte begins the next phrase
+        again = model.follow(roots, symbol)  # the byte begins the next phrase
         state[:, :active] = np.where(ended, np.where(again < 0, stuck, again), following)
     out = np.zeros((len(model.languages), len(texts)))
     for i, row in enumerate(phrases):
@@ -169,7 +210,7 @@ def sample_languages(labelled: DataFrame, doc_id: str = "doc_id", language: str
     for name, n in counts.items():
         chosen = chosen | ((F.col(language) == name) & (share < min(1.0, 1.5 * SAMPLE_DOCUMENTS / n)))
     # A document's part of the sample is bounded, too, so that no single one fills it.
-    rows = known.where(chosen).select(F.col(language).alias("name"), F.left("text", F.lit(SAMPLE_BYTES // 20)).alias("text"), share.alias("at"))
+    rows = known.where(chosen).select(F.col(language).alias("name"), F.lower(F.left("text", F.lit(SAMPLE_BYTES // 20))).alias("text"), share.alias("at"))
     texts: dict[str, bytes] = {}
     for r in sorted(rows.collect(), key=lambda r: (r.name, r.at, r.text)):
         have = texts.get(r.name, b"")
