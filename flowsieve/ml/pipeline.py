@@ -201,7 +201,7 @@ def require_features(df: DataFrame, model: PipelineModel) -> DataFrame:
     """Pass ``df`` through, or stop with an error naming the model inputs it lacks."""
     missing = missing_inputs(df.columns, model)
     if missing:
-        raise ValueError(f"Missing expected columns: {missing}")
+        raise ValueError(f"the flows lack {', '.join(missing)}; add these columns, or score with a model that does without them")
     return df
 
 

@@ -42,7 +42,6 @@ def clean_name(raw: str) -> str:
 
 
 FEATURES = [clean_name(n) for n in RAW_FEATURE_NAMES]
-RAW_BY_CLEAN = dict(zip(FEATURES, RAW_FEATURE_NAMES))
 
 # The eight features the dashboard and the read API show, then the prediction.
 SUMMARY_FEATURES = [
@@ -77,16 +76,3 @@ def raw_flow_schema(raw_names: list[str] | None = None) -> T.StructType:
     """Struct of nullable doubles keyed by raw wire names, for parsing payloads."""
     names = RAW_FEATURE_NAMES if raw_names is None else raw_names
     return T.StructType([T.StructField(n, T.DoubleType()) for n in names])
-
-
-def clean_flow_schema(features: list[str] | None = None) -> T.StructType:
-    names = FEATURES if features is None else features
-    return T.StructType([T.StructField(n, T.DoubleType()) for n in names])
-
-
-# A stored prediction: its id, the 78 clean features and the class index.
-STORE_SCHEMA = T.StructType(
-    [T.StructField("_id", T.StringType())]
-    + [T.StructField(n, T.DoubleType()) for n in FEATURES]
-    + [T.StructField(PREDICTION, T.DoubleType())]
-)
