@@ -3,7 +3,8 @@
 Fixed patterns find assignments of passwords and tokens, access keys and long hexadecimal
 strings. Any other long token of mixed characters is a candidate. Over the whole corpus the
 hashes of all these values are counted by distinct repository and owner: a value that one
-owner alone holds looks live, one that many owners carry is a copied example.
+owner alone holds, in few repositories, looks live; one that several owners or many
+repositories carry is a copied example.
 Everything runs as SQL functions.
 """
 
@@ -30,6 +31,8 @@ KINDS = ["assign", "access", "hex"]
 PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|your[-_]?|xxxx|0000|1234"
 # A value held by more owners than this is a copied example.
 LIVE_OWNERS = 1
+# So is one in more repositories than this, even of one owner: nobody spreads a live key that far.
+LIVE_REPOSITORIES = 10
 
 
 def looks_random(value: Column) -> Column:
@@ -54,9 +57,9 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", repository: str = "doc
 
     Returns one row per row of ``docs``: its id; ``n_assign``, ``n_access`` and ``n_hex``, the
     matches of the fixed patterns; ``base``, their spans as ``kind:start:end`` in code points;
-    ``all``, the same with ``owned`` spans, random-looking tokens outside them that a single
-    owner holds; ``n_live`` and ``n_copied``, the random-looking values of the document that
-    one owner and that several owners hold. A null text is empty, a null repository or owner
+    ``all``, the same with ``owned`` spans, random-looking tokens outside them that look
+    live; ``n_live`` and ``n_copied``, the random-looking values of the document that look live
+    (one owner, at most ``LIVE_REPOSITORIES`` repositories) and that are copied examples. A null text is empty, a null repository or owner
     counts as one of its own, and repeated documents keep a row each. Other columns are not read.
     """
     run = new_run_dir(docs.sparkSession, "secrets")
@@ -86,7 +89,7 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", repository: str = "doc
 
     held = ownership(spans.where("hash is not null").select("hash", "repository", "owner"))
     random = spans.where("hash is not null").join(held, "hash")
-    judged = random.withColumn("live", F.col("owners") <= LIVE_OWNERS).drop("owners", "repositories").unionByName(
+    judged = random.withColumn("live", (F.col("owners") <= LIVE_OWNERS) & (F.col("repositories") <= LIVE_REPOSITORIES)).drop("owners", "repositories").unionByName(
         spans.where("hash is null").withColumn("live", F.lit(None).cast("boolean")))
     kept = judged.where("base or live")
     per_row = spans_per_row(kept, KINDS).join(

@@ -2,9 +2,13 @@
 
 A *window* is ``window`` consecutive words of an item; an item with fewer words is one window
 of its own length. Of every window the smallest hash of its word n-grams is kept, on both
-sides, so a document that repeats a window always shares a kept n-gram with the item. Shared
-n-grams are joined, compared word by word, and extended as far as both sides agree; a match
-at least as long as the window marks its words as contaminated.
+sides, so a document that repeats a window always shares a kept n-gram with the item. The
+documents' n-grams that some item has are extended to the windows around them, and a window
+that is an item's, word by word, marks its words as contaminated.
+
+Many items may share a passage, such as an instruction, and so may many documents. Documents
+therefore meet each distinct window once, not once an item; windows with the same items share
+one list of them, and so do documents with the same lists.
 """
 
 from __future__ import annotations
@@ -101,10 +105,21 @@ def _with_grams(batches: Iterator[pa.RecordBatch], window: int, size: int, short
         )
 
 
-def _agreeing(a: str, b: str):
-    """How many words two lists share before they first differ."""
-    differs = F.array_position(F.zip_with(a, b, lambda x, y: ~x.eqNullSafe(y)), True)
-    return F.when(differs > 0, differs - 1).otherwise(F.size(a))
+def _windows(grams: DataFrame) -> DataFrame:
+    """Every window that holds the n-gram of a row: its words, and how many of them come before the n-gram."""
+    around = F.col("need") - F.size(F.split("seed", " "))
+    lefts = F.sequence(F.greatest(F.lit(0), around - F.size("after")), F.least(around, F.size("before")))
+    return grams.withColumn("left", F.explode(lefts)).withColumn("words", F.concat_ws(
+        " ", F.reverse(F.slice("before", 1, F.col("left"))), "seed", F.slice("after", 1, around - F.col("left")))).drop("before", "after")
+
+
+def _shared_spans(grams: DataFrame, item_grams: DataFrame, windows: DataFrame) -> DataFrame:
+    """Where documents (``row``) have words of the items' windows: at most one span for each of their n-grams."""
+    shared = grams.join(item_grams.select("need", "hash", "seed").distinct(), ["need", "hash", "seed"], "left_semi")
+    # The windows around one n-gram overlap, so they cover a single span.
+    return _windows(shared).join(windows.select("need", "words", "list"), ["need", "words"]).groupBy("row", "need", "at").agg(
+        (F.col("at") - F.max("left")).alias("start"), (F.col("at") - F.min("left") + F.col("need")).alias("end"),
+        F.collect_set("list").alias("lists"))
 
 
 def benchmark_overlap(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id",
@@ -141,12 +156,12 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id",
         .withColumn("row", F.monotonically_increasing_id()),
         f"{run}/documents",
     )
-    pairs = found.where(F.size("grams") > 0).select("row", F.explode("grams").alias("g")).select("row", "g.*").join(
-        item_grams.withColumnsRenamed({"before": "item_before", "after": "item_after"}), ["need", "hash", "seed"])
-    left, right = _agreeing("before", "item_before"), _agreeing("after", "item_after")
-    size = F.size(F.split("seed", " "))
-    spans = pairs.select("row", "item", "need", (F.col("at") - left).alias("start"), (F.col("at") + size + right).alias("end")).where(
-        F.col("end") - F.col("start") >= F.col("need"))
+    # Windows with the same items share one list, known by its digest.
+    windows = _windows(item_grams).groupBy("need", "words").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    windows = materialize(windows.withColumn("list", F.sha2(F.to_json("items"), 256)), f"{run}/windows")
+    lists = windows.groupBy("list").agg(F.first("items").alias("items"))
+
+    spans = _shared_spans(found.where(F.size("grams") > 0).select("row", F.explode("grams").alias("g")).select("row", "g.*"), item_grams, windows)
     # Spans in order of their start: each adds what reaches beyond the ones before it.
     covered = F.aggregate(
         F.array_sort(F.collect_set(F.struct("start", "end"))),
@@ -156,8 +171,11 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id",
             F.greatest(acc.reach, x.end).alias("reach")),
         lambda acc: acc.n,
     )
-    hits = spans.groupBy("row").agg(covered.alias("n_hit"), F.array_sort(F.collect_set("item")).alias("item_ids"))
-    return found.select("row", F.col("id").alias(doc_id), "n_words").join(hits, "row", "left").select(
+    hits = materialize(spans.groupBy("row").agg(
+        covered.alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("lists")))).alias("lists")), f"{run}/hits")
+    item_ids = hits.select("lists").distinct().select("lists", F.explode("lists").alias("list")).join(lists, "list").groupBy("lists").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("item_ids"))
+    return found.select("row", F.col("id").alias(doc_id), "n_words").join(hits.join(item_ids, "lists"), "row", "left").select(
         doc_id, "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
 

@@ -3,6 +3,7 @@
 import random
 import re
 
+from flowsieve.llm import decontamination
 from flowsieve.llm.decontamination import benchmark_overlap
 
 
@@ -41,6 +42,17 @@ def test_matches_brute_force(spark):
     assert sum(n for _, _, n, _ in got) > 100
 
 
+def test_a_sentence_that_all_items_share_meets_each_document_once(spark, monkeypatch):
+    shared = "read the passage below and then choose the one best answer to the question"
+    items = [(i, f"task {i} item{i} {shared} q{i} because{i}") for i in range(60)] + [(60, "something else entirely " * 5)]
+    docs = [(i, f"page {i} of{i} {shared} w{i} then{i}" if i % 3 else f"page {i} " * 9) for i in range(60)]
+    spans, find = [], decontamination._shared_spans
+    monkeypatch.setattr(decontamination, "_shared_spans", lambda *a: spans.append(find(*a)) or spans[0])
+    out = benchmark_overlap(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(map(tuple, out.collect())) == [(i, *brute_force(t, items)) for i, t in docs]
+    assert 40 <= spans[0].count() <= 40 * 8
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")

@@ -87,6 +87,13 @@ def test_ownership_separates_examples_from_live_values(spark):
     assert got[5]["all"] == got[5].base == "assign:0:26" and got[5].n_copied == 1
 
 
+def test_copies_in_many_repositories_of_one_owner_are_examples(spark):
+    few, many = "Zx8Qm2Lp0Vt7Rw4Yk9Bs", "Hq3Nd6Fj1Gc5Xv8Tz2Mk"
+    rows = [(i, few if i < 10 else many, "a") for i in range(21)] + [(0, few, "a")]
+    got = [(r.doc_id, r["all"], r.n_live, r.n_copied) for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()]
+    assert sorted(got) == [(0, "owned:0:20", 1, 0)] + [(i, "owned:0:20", 1, 0) if i < 10 else (i, "", 0, 1) for i in range(21)]
+
+
 def test_long_tokens_are_judged_whole(spark):
     late_digit, late_variety = "Qwertyuiop" * 8 + "7", "z7" * 3000 + "BcDeFgHiJk"
     rows = [(1, late_digit, "a"), (2, f"see {late_variety}", "a"), (3, "a7BcDeFgH" * 3, "a"), (4, "Qwertyuiop" * 8, "a")]
