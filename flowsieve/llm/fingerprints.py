@@ -8,7 +8,6 @@ so that any two close fingerprints agree on all blocks of at least one table.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -16,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flowsieve.llm.words import blocks, find_words, mix
 
@@ -55,69 +55,27 @@ def likeness(a: Column | str, b: Column | str) -> Column:
     return 1 - F.bit_count(a.bitwiseXOR(b)) / 64
 
 
-def with_following(docs: DataFrame, ranges: int | None = None) -> DataFrame:
-    """Deal (id, text) out so that each text can be read together with the one that follows it.
+def add_fingerprints(docs: DataFrame, names: dict[str, str] | None = None) -> DataFrame:
+    """Put each text column's fingerprint, a signed long, in its place.
 
-    Adds ``range`` and ``borrowed``. Within a range, rows come in order of id (then text), and
-    the last, borrowed, row is a copy of the next range's first; after the highest id comes the
-    lowest. One row a range is copied, and no range depends on another.
+    ``names`` says what the fingerprint of each text column is called; the default is
+    ``fingerprint`` for ``text``. All other columns stay as they are, except that a fingerprint
+    takes the place of a column of its own name. A null text is empty, and an empty one has
+    fingerprint zero.
     """
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = ranges or 4 * partitions
-    docs = docs.withColumn("at", F.coalesce(F.col("id").cast("long"), F.lit(-(1 << 63))))
-    ids = docs.select("at")
-    bounds = sorted(set(ids.approxQuantile("at", [i / ranges for i in range(ranges)], 0.25 / ranges)))
-    place = lambda starts: F.size(F.filter(F.array(*map(F.lit, starts)), lambda b: b <= F.col("at")))
-    # Only ids that exist can start a range, so each has a first row to lend.
-    starts = [r.least for r in ids.groupBy(place(bounds)).agg(F.min("at").alias("least")).sort("least").collect()] if bounds else [0]
-    dealt = docs.withColumn("range", F.greatest(place(starts), F.lit(1)))
-    previous = F.when(F.col("range") == 1, len(starts)).otherwise(F.col("range") - 1)
-    own, lent = F.struct("range", F.lit(False).alias("borrowed")), F.struct(previous.alias("range"), F.lit(True).alias("borrowed"))
-    copies = F.when(F.col("at").isin(starts), F.array(own, lent)).otherwise(F.array(own))
-    return (dealt.select("id", "text", F.explode(copies).alias("copy")).select("id", "text", "copy.*")
-            .repartition(partitions, "range").sortWithinPartitions("range", "borrowed", "id", "text"))
-
-
-def half_replaced(text: str, following: str) -> str:
-    """``text`` with its last half replaced by as much of the beginning of ``following``."""
-    half = len(text) // 2
-    return text[: len(text) - half] + following[:half]
-
-
-def _edited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fingerprints of texts, of their edited versions and of the texts after them."""
-    held = None
-    for block in blocks(batches):
-        block = block.select(["id", "text", "borrowed"])
-        if held is not None:
-            block = pa.concat_batches([held, block])
-        held = block.slice(block.num_rows - 1)
-        texts = [t or "" for t in block.column("text").to_pylist()]
-        prints = term_fingerprints(block.column("text")).view(np.int64)
-        own = np.flatnonzero(~block.column("borrowed").to_numpy(zero_copy_only=False)[:-1])
-        edited = [half_replaced(texts[i], texts[i + 1]) for i in own]
-        yield pa.RecordBatch.from_pydict({
-            "id": block.column("id").take(pa.array(own)),
-            "n_chars": pa.array([len(texts[i]) for i in own], pa.int64()),
-            "edited_sha256": pa.array([hashlib.sha256(t.encode()).hexdigest() for t in edited], pa.string()),
-            "fingerprint": pa.array(prints[own]),
-            "edited_fingerprint": pa.array(term_fingerprints(pa.array(edited, pa.string())).view(np.int64)),
-            "next_fingerprint": pa.array(prints[own + 1]),
-        })
-
-
-def edited_fingerprints(docs: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """Fingerprint every text, and the text it becomes when its last half is overwritten.
-
-    The half is replaced by as much of the beginning of the next document by id (after the
-    highest id, the lowest). Returns one row per row of ``docs``: its id, ``n_chars`` in code
-    points, ``edited_sha256``, and the signed longs ``fingerprint``, ``edited_fingerprint`` and
-    ``next_fingerprint``. A null text is empty; rows of equal id follow each other in order of
-    their text; rows without an id come first. Other columns are not read.
-    """
-    kind = docs.schema[doc_id].dataType.simpleString()
-    pairs = with_following(docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")))
-    return pairs.mapInArrow(_edited, f"id {kind}, n_chars long, edited_sha256 string, fingerprint long, edited_fingerprint long, next_fingerprint long").withColumnRenamed("id", doc_id)
+    names = names or {"text": "fingerprint"}
+    kept = [c for c in docs.columns if c not in names and c not in names.values()]
+    # Columns go by place, so that no name can clash.
+    rows = docs.select(*(F.col(f"`{c}`").alias(f"kept{i}") for i, c in enumerate(kept)),
+                       *(F.col(f"`{c}`").cast("string").alias(f"text{i}") for i, c in enumerate(names)))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "text0"):
+            prints = [pa.array(term_fingerprints(c).view(np.int64)) for c in block.columns[len(kept):]]
+            yield pa.RecordBatch.from_arrays([*block.columns[: len(kept)], *prints], names=block.schema.names)
+
+    schema = T.StructType([*rows.schema.fields[: len(kept)], *(T.StructField(f"text{i}", T.LongType()) for i in range(len(names)))])
+    return rows.mapInArrow(add, schema).toDF(*kept, *names.values())
 
 
 def table_masks(radius: int = RADIUS_BITS, n_blocks: int = TABLE_BLOCKS) -> list[int]:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from flowsieve.llm import (
     credentials,
     decontamination,
-    fingerprints,
     language_id,
     lexical_search,
     near_duplicates,
@@ -21,7 +20,7 @@ from flowsieve.llm import (
     url_filters,
     warc,
 )
-from flowsieve.session import materialize, new_run_dir, table
+from flowsieve.session import new_run_dir, table
 
 
 def rank_file() -> str:
@@ -34,7 +33,8 @@ def _fold(doc_id: str, folds: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % folds
 
 
-def _hex(fingerprint: str) -> Column:
+def hexadecimal(fingerprint: str) -> Column:
+    """A fingerprint column as 16 digits."""
     return F.lower(F.lpad(F.hex(fingerprint), 16, "0")).alias(fingerprint)
 
 
@@ -50,7 +50,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints chain together within three bits."""
     found = near_duplicates.near_duplicate_groups(table(spark, data_dir, "documents"))
-    return found.select("doc_id", _hex("fingerprint"), "component_id")
+    return found.select("doc_id", hexadecimal("fingerprint"), "component_id")
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,21 +94,6 @@ def repeated_text_removed(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def edited_document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How alike each document is to its half-overwritten self and to the next document.
-
-    For documents whose id is divisible by 100 also how many others have a near fingerprint.
-    """
-    found = fingerprints.edited_fingerprints(table(spark, data_dir, "documents"))
-    found = materialize(found, new_run_dir(spark, "edited_fingerprints"))
-    asked = F.col("doc_id") % 100 == 0
-    near = fingerprints.count_near(found.where(asked), found).select(F.col("fingerprint").alias("near_to"), (F.col("n_near") - 1).alias("n_near"))
-    return found.join(near, (F.col("fingerprint") == F.col("near_to")) & asked, "left").select(
-        "doc_id", "n_chars", "edited_sha256", _hex("fingerprint"), _hex("edited_fingerprint"),
-        fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
-        fingerprints.likeness("fingerprint", "next_fingerprint").alias("near_next"), "n_near")
-
-
 def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page with each payload stored once, and read every record back.
 
