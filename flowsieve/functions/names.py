@@ -1,4 +1,4 @@
-"""Column-name cleaning: the scorer's rule for turning raw wire names into column names."""
+"""Name cleaning: the scorer's rule for turning raw wire names into column names, and one for labels."""
 
 from __future__ import annotations
 
@@ -13,6 +13,11 @@ def clean_name_col(raw: Column) -> Column:
     return F.regexp_replace(F.trim(raw), "[/ .]", "_")
 
 
+def plain_label(label: Column) -> Column:
+    """A label in upper case, without outer white space."""
+    return F.upper(F.regexp_replace(label, r"(?U)^\s+|\s+$", ""))
+
+
 def unique_names_col(names: Column) -> Column:
     """Make an array of cleaned names unique, in order.
 

@@ -237,17 +237,41 @@ def trained_model(spark: SparkSession, data_dir: str,
     cached = _MODELS.get(key)
     if cached is not None:
         return cached
-    for candidate in sorted(_subfolders(spark, base), reverse=True):
+    found = newest_version(spark, base)
+    if found is None:
+        model = fit(training_rows(table(spark, data_dir, "labelled_flows")), params=params)
+        found = (model, save_version(model, base))
+    _MODELS[key] = found
+    return found
+
+
+def save_version(model: PipelineModel, folder: str) -> str:
+    """Save to a new subfolder of ``folder``, whose name sorts after the earlier ones."""
+    return save(model, os.path.join(folder, f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"))
+
+
+def newest_version(spark: SparkSession, folder: str) -> tuple[PipelineModel, str] | None:
+    """The newest complete model in ``folder``, and where it lies."""
+    for candidate in sorted(_subfolders(spark, folder), reverse=True):
         try:
-            found = (load(candidate), candidate)
+            return load(candidate), candidate
         except Exception:
             continue
-        _MODELS[key] = found
-        return found
-    model = fit(training_rows(table(spark, data_dir, "labelled_flows")), params=params)
-    path = save(model, os.path.join(base, f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"))
-    _MODELS[key] = (model, path)
-    return model, path
+    return None
+
+
+def put_into_service(model: PipelineModel, reserve: PipelineModel, service: str) -> None:
+    """Make ``model`` the one that :func:`in_service` finds, and keep ``reserve`` for going back."""
+    save_version(reserve, os.path.join(service, "reserve"))
+    save_version(model, os.path.join(service, "current"))
+
+
+def in_service(spark: SparkSession, service: str, kind: str = "current") -> PipelineModel:
+    """The model in service, or with ``kind="reserve"`` the one kept for going back."""
+    found = newest_version(spark, os.path.join(service, kind))
+    if found is None:
+        raise ValueError(f"{service} has no {kind} model; promote one first")
+    return found[0]
 
 
 def _subfolders(spark: SparkSession, path: str) -> list[str]:

@@ -10,13 +10,15 @@ one model per input (see :func:`flowsieve.ml.pipeline.trained_model`).
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.jsonenc import encode_struct
+from flowsieve.functions.names import plain_label
 from flowsieve.functions.verdict import verdict_by_label
 from flowsieve.ml import pipeline as pl
 from flowsieve.schema import FEATURES, LABEL, LABEL_INDEX, PREDICTION, RAW_FEATURE_NAMES
@@ -148,6 +150,30 @@ def forest_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return pl.probabilities(held, model).select("flow_uid", "probability", PREDICTION)
 
 
+def choose_alarm_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """False alarms and caught attacks on held-out flows, for each percent of certainty to ask for.
+
+    A flow raises an alarm when the probabilities of all attack labels add up to at least the
+    percentage. The smallest one with false alarms on at most 1% of the benign flows is ``chosen``.
+    """
+    model, _ = pl.trained_model(spark, data_dir)
+    attack_slots = [i for i, label in enumerate(pl.labels_of(model)) if label.strip().upper() != SAFE_LABEL]
+    certainty = reduce(Column.__add__, [F.get("probability", F.lit(i)) for i in attack_slots], F.lit(0.0))
+    levels = F.lit([p / 100 for p in range(101)])
+    # The highest percentage that each flow reaches: one pass over the flows, at most 202 groups.
+    reached = F.size(F.filter(levels, lambda level: level <= F.col("certainty"))) - 1
+    benign = plain_label(F.col("label")) == SAFE_LABEL
+    held = pl.probabilities(pl.holdout_rows(_labelled(spark, data_dir)).withColumnRenamed(LABEL, "label"), model)
+    counts = held.select("label", certainty.alias("certainty")).groupBy(reached.alias("percent")).agg(
+        F.count_if(benign).alias("benign"), F.count_if(~benign).alias("attack"))
+    percents = spark.range(101).select(F.col("id").cast("int").alias("percent")).join(counts, "percent", "left").fillna(0)
+    everything, from_here = Window.partitionBy(), Window.orderBy(F.desc("percent"))
+    rows = percents.select("percent", F.sum("benign").over(everything).alias("benign_flows"), F.sum("attack").over(everything).alias("attack_flows"),
+                         F.sum("benign").over(from_here).alias("false_alarms"), F.sum("attack").over(from_here).alias("caught"))
+    quiet = F.when(F.col("false_alarms") * 100 <= F.col("benign_flows"), F.col("percent"))
+    return rows.withColumn("chosen", F.col("percent").eqNullSafe(F.min(quiet).over(everything)))
+
+
 def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the fitted model, load it back and score every valid flow with both.
 
