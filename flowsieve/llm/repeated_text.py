@@ -28,7 +28,7 @@ ANCHOR_LENGTH = 100
 GROUP = 8
 # Places in a block take this many bits of a sort key, hashes the rest.
 PLACE_BITS = 30
-# Every byte takes about a hundred more while it is hashed.
+# Every byte takes about a hundred more while it is hashed, so longer texts are hashed in parts.
 BLOCK_BYTES = 1 << 20
 
 _CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -61,11 +61,22 @@ def _smallest(keys: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(keys[: len(keys) - rest], keys[rest:]) if rest else keys
 
 
-def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _parts(batches: Iterator[pa.RecordBatch], length: int, size: int) -> Iterator[tuple[pa.Array, int, list[bytes]]]:
+    """(rows, offset, texts) with about ``size`` bytes of text each.
+
+    A longer text comes in parts, each with its ``offset``. They overlap, so that every string of
+    ``length`` bytes is whole in exactly one.
+    """
+    for block in blocks(batches, size=size):
+        texts = block.column("text").cast(pa.binary()).to_pylist()
+        for offset in range(0, max(1, len(texts[0]) - length + 1), size) if len(texts) == 1 else [0]:
+            yield block.column("row"), offset, [texts[0][offset : offset + size + length - 1]] if len(texts) == 1 else texts
+
+
+def _stretches(batches: Iterator[pa.RecordBatch], length: int, size: int) -> Iterator[pa.RecordBatch]:
     """(row, start, n, at, key, digest): the strings from ``start`` to ``start + n - 1`` share the anchor at ``at``."""
     anchor_length = min(ANCHOR_LENGTH, length // 2)
-    for block in blocks(batches, size=BLOCK_BYTES):
-        texts = block.column("text").cast(pa.binary()).to_pylist()
+    for rows, offset, texts in _parts(batches, length, size):
         sizes = np.array([len(t) for t in texts], np.int64)
         first = np.cumsum(sizes) - sizes
         data = np.frombuffer(b"".join(texts), np.uint8)
@@ -87,53 +98,65 @@ def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
         # Its first and last string together cover all of a stretch.
         digest = mix(whole[start] * np.uint64(3) + whole[start + n - 1]) + n.astype(np.uint64)
         yield pa.RecordBatch.from_arrays(
-            [block.column("row").take(pa.array(text)), pa.array((start - first[text]).astype(np.int32)), pa.array(n.astype(np.int32)),
-             pa.array((anchor[start] - first[text]).astype(np.int32)), pa.array(short[anchor[start]].view(np.int64)), pa.array(digest.view(np.int64))],
+            [rows.take(pa.array(text)), pa.array((start - first[text] + offset).astype(np.int32)), pa.array(n.astype(np.int32)),
+             pa.array((anchor[start] - first[text] + offset).astype(np.int32)), pa.array(short[anchor[start]].view(np.int64)), pa.array(digest.view(np.int64))],
             names=["row", "start", "n", "at", "key", "digest"])
 
 
-def _groups(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _groups(batches: Iterator[pa.RecordBatch], length: int, size: int) -> Iterator[pa.RecordBatch]:
     """(row, start, n, key, digest, hashes) of each group of strings in the stretches listed with each text.
 
     Groups are cut at fixed distances from the anchor, so equal strings are in groups with the
     same common bytes, whose hash is the ``key``; ``hashes`` has one for each string.
     """
-    for block in blocks(batches, size=BLOCK_BYTES):
-        found = []
-        for row, text, wanted in zip(*(block.column(c).to_pylist() for c in ("row", "text", "wanted"))):
-            data = np.frombuffer(text.encode(), np.uint8)
-            for s in wanted:
-                stretch = data[s["start"] : s["start"] + s["n"] + length - 1]
+    def batch(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        row, start, n, key, digest, whole = (np.concatenate(c) for c in zip(*found))
+        hashes = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n)).astype(np.int32)), pa.array(whole))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(row), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(key), pa.array(digest), hashes],
+            names=["row", "start", "n", "key", "digest", "hashes"])
+
+    for block in blocks(batches, size=size):
+        found, strings = [], 0
+        texts = block.column("text").cast(pa.binary())
+        for row, text, wanted in zip(block.column("row").to_pylist(), texts, block.column("wanted")):
+            data = np.frombuffer(text.as_buffer(), np.uint8)
+            for s, count, at in zip(*_columns(wanted, "start", "n", "at")):
+                stretch = data[s : s + count + length - 1]
                 whole, common = string_hashes(stretch, length), string_hashes(stretch, length - GROUP + 1)
-                before = s["at"] - s["start"] - np.arange(s["n"])
+                before = at - s - np.arange(count)
                 begins = np.flatnonzero(np.diff(before // GROUP, prepend=-1))
-                n = np.diff(begins, append=s["n"])
-                key = common[s["at"] - s["start"] - before[begins] // GROUP * GROUP]
+                n = np.diff(begins, append=count)
+                key = common[at - s - before[begins] // GROUP * GROUP]
                 digest = mix(whole[begins] * np.uint64(3) + whole[begins + n - 1]) + n.astype(np.uint64)
-                found.append((np.full(len(n), row), s["start"] + begins, n, key.view(np.int64), digest.view(np.int64), whole.view(np.int64)))
+                found.append((np.full(len(n), row), s + begins, n, key.view(np.int64), digest.view(np.int64), whole.view(np.int64)))
+                strings += count
+                if strings >= size:
+                    yield batch(found)
+                    found, strings = [], 0
         if found:
-            row, start, n, key, digest, whole = (np.concatenate(c) for c in zip(*found))
-            hashes = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n)).astype(np.int32)), pa.array(whole))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(row), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(key), pa.array(digest), hashes],
-                names=["row", "start", "n", "key", "digest", "hashes"])
+            yield batch(found)
+
+
+def _columns(structs: pa.ListScalar, *names: str) -> list[np.ndarray]:
+    """The named fields of a list of structs, without an object for each of these."""
+    return [np.empty(0, np.int64) if structs.values is None else structs.values.field(c).to_numpy().astype(np.int64) for c in names]
 
 
 def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's bytes without the listed spans, and how many there were."""
     for block in blocks(batches):
         kept, removed, runs = [], [], []
-        for text, spans in zip(block.column("text").to_pylist(), block.column("spans").to_pylist()):
-            data, parts, at, n = text.encode(), [], 0, 0
-            for s in sorted(spans or [], key=lambda s: s["start"]):
-                if s["start"] > at or not n:
-                    n += 1
-                    parts.append(data[at : s["start"]])
-                at = max(at, s["end"])
-            parts.append(data[at:])
-            kept.append(b"".join(parts))
+        for text, spans in zip(block.column("text").cast(pa.binary()), block.column("spans")):
+            data = text.as_buffer()
+            start, end = _columns(spans, "start", "end")
+            order = np.argsort(start, kind="stable")
+            start, end = start[order], np.maximum.accumulate(end[order])
+            begins = np.flatnonzero(start > np.append(-1, end[:-1])) if len(start) else np.empty(0, np.int64)
+            gone_from, gone_to = start[begins], end[np.append(begins[1:], len(end)) - 1] if len(begins) else begins
+            kept.append(b"".join(data[a:b] for a, b in zip(np.append(0, gone_to), np.append(gone_from, len(data)))))
             removed.append(len(data) - len(kept[-1]))
-            runs.append(n)
+            runs.append(len(begins))
         yield pa.RecordBatch.from_arrays(
             [block.column("id"), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())],
             names=["id", "kept", "n_removed", "n_spans"])
@@ -150,14 +173,15 @@ def _contested(kinds: DataFrame) -> DataFrame:
     return kinds.groupBy("key").agg(F.count("*").alias("n"), F.min("copies").alias("fewest")).where("n > 1 and fewest = 1").select("key")
 
 
-def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", length: int = LENGTH) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", length: int = LENGTH, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Every text without the bytes that lie in a repeated string of ``length`` bytes.
 
     A string is repeated if it also starts anywhere else, in the same or another row of
     ``docs``; all its occurrences go, overlapping ones too, judged on the texts as they came.
     Returns one row per row of ``docs``: its id, ``kept`` (the remaining UTF-8 bytes),
     ``n_removed`` and ``n_spans``, the longest removed runs. A null text is empty. Repeated
-    rows repeat each other's text. Other columns are not read.
+    rows repeat each other's text. Other columns are not read. Tasks hash ``block_bytes`` of text
+    at a time, however long a text is.
     """
     folder = new_run_dir(docs.sparkSession, "repeated_text")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -165,7 +189,7 @@ def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", length: int
     named = docs.select(F.xxhash64(F.col(doc_id).cast("string"), text).alias("row"), F.col(doc_id).alias("id"), text.alias("text"))
     end = (F.col("start") + F.col("n") + (length - 1)).alias("end")
     stretches = _meeting(
-        named.select("row", "text").mapInArrow(lambda rows: _stretches(rows, length), "row long, start int, n int, at int, key long, digest long"),
+        named.select("row", "text").mapInArrow(lambda rows: _stretches(rows, length, block_bytes), "row long, start int, n int, at int, key long, digest long"),
         f"{folder}/stretches")
     kinds = materialize(
         stretches.groupBy("key", "digest").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "n", "at")).alias("first")),
@@ -178,7 +202,7 @@ def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", length: int
         f"{folder}/wanted")
     groups = _meeting(
         materialize(named.select("row", "text").join(wanted, "row").mapInArrow(
-            lambda rows: _groups(rows, length), "row long, start int, n int, key long, digest long, hashes array<long>"), f"{folder}/all_groups"),
+            lambda rows: _groups(rows, length, block_bytes), "row long, start int, n int, key long, digest long, hashes array<long>"), f"{folder}/all_groups"),
         f"{folder}/groups")
     kinds = materialize(groups.groupBy("key", "digest").agg(F.count("*").alias("copies")), f"{folder}/group_kinds")
     alike = groups.join(kinds.where("copies > 1"), ["key", "digest"], "left_semi").select("row", "start", end)

@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BREAK = "\r\n"
-RECORDS_PER_FILE = 5000
+# Payloads of up to so many bytes lie so many to a file, larger ones each in its own. A file is
+# read in one piece, so none may grow large through its number of records.
+FILES = [(1 << 16, 5000), (1 << 22, 64), ((1 << 31) - 1, 1)]
 BATCH_BYTES = 8 << 20
 # What the standard calls a revisit whose payload has the digest of the record that it refers to.
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -56,12 +58,17 @@ def write_archive(pages: DataFrame, folder: str, page_id: str = "page_id", url:
         F.col(page_id).alias("id"), F.col(url).cast("string").alias("url"), body.alias("body"), F.sha2(body, 256).alias("key"))
 
     # A payload that many pages share is reduced to one copy in each task before it moves.
-    stored = digested.groupBy("key").agg(F.first("body").alias("body")).select(F.concat(
+    distinct = lambda sized: sized.groupBy("key").agg(F.first("body").alias("body")).select(F.concat(
         _header(("WARC-Type", F.lit("resource")), ("WARC-Record-ID", F.concat(F.lit("<urn:sha256:"), "key", F.lit(">"))),
                 ("WARC-Date", date), ("WARC-Block-Digest", F.concat(F.lit("sha256:"), "key")),
                 ("Content-Type", F.lit("text/html; charset=utf-8")), ("Content-Length", F.octet_length("body"))),
         F.lit(BREAK), "body").alias("value"))
-    stored.write.option("lineSep", BREAK * 2).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(f"{folder}/payloads")
+    above = -1
+    for most, records in FILES:
+        sized = digested.where((F.octet_length("body") > above) & (F.octet_length("body") <= most))
+        distinct(sized).write.mode("errorifexists" if above < 0 else "append").option("lineSep", BREAK * 2).option("compression", "gzip").option(
+            "maxRecordsPerFile", records).text(f"{folder}/payloads")
+        above = most
 
     records = digested.select("id", "url", "key", F.octet_length("body").alias("size"), base32_sha1("body").alias("digest"))
     first = records.groupBy("key").agg(F.min("id").alias("first_id"))

@@ -37,9 +37,9 @@ def test_matches_brute_force(spark, length):
     texts = [prose(rng.randrange(3 * length)) + rng.choice(shared)[rng.randrange(9) :] + prose(rng.randrange(length)) + rng.choice(shared) for _ in range(50)]
     texts += [None, "", "x" * (3 * length), shared[0], texts[3], texts[3][:-1] + "!", "y" * length, "z" * (length + 1)]
     docs = spark.createDataFrame([(i, t, "k") for i, t in enumerate(texts)] + [(4, texts[4], "k")], "doc_id long, text string, kept string")
-    got = sorted((r.doc_id, bytes(r.kept), r.n_removed, r.n_spans) for r in remove_repeated_strings(docs, length=length).collect())
-    want = list(brute_force([*texts, texts[4]], length))
-    assert got == sorted((i, *w) for i, w in zip([*range(len(texts)), 4], want))
+    want = sorted((i, *w) for i, w in zip([*range(len(texts)), 4], brute_force([*texts, texts[4]], length)))
+    for options in ({}, {"block_bytes": 150}):  # the second hashes most texts in parts
+        assert sorted((r.doc_id, bytes(r.kept), r.n_removed, r.n_spans) for r in remove_repeated_strings(docs, length=length, **options).collect()) == want
 
 
 def test_documents(spark, data_root):

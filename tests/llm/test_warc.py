@@ -39,9 +39,18 @@ def test_small_payloads_are_responses(spark):
     assert {r.record_type for r in rows} == {"response"}
 
 
+def test_large_payloads_fill_few_to_a_file(spark):
+    folder = archive(spark, [(i, "u", chr(97 + i) * size) for i, size in enumerate([9, 99, 1 << 16, (1 << 16) + 1, 1 << 22, (1 << 22) + 1, 5 << 20])])
+    files = glob.glob(os.path.join(folder.removeprefix("file:"), "payloads", "*.gz"))
+    held = [[len(r) for r in gzip.open(f).read().split(b"\r\n\r\n")[1::2]] for f in files]
+    assert sorted(n for f in held for n in f) == [9, 99, 1 << 16, (1 << 16) + 1, 1 << 22, (1 << 22) + 1, 5 << 20]
+    assert all(len(f) == 1 for f in held if max(f, default=0) > 1 << 22)
+    assert restore_records(spark, folder).count() == 7
+
+
 def test_damage_is_noticed(spark):
     folder = archive(spark, PAGES[:1])
-    path, = glob.glob(os.path.join(folder.removeprefix("file:"), "payloads", "*.gz"))
+    path, = (p for p in glob.glob(os.path.join(folder.removeprefix("file:"), "payloads", "*.gz")) if gzip.open(p).read())
     with open(path, "rb") as file:
         data = gzip.decompress(file.read())
     with open(path, "wb") as file:
