@@ -1,16 +1,19 @@
 """A Katz backoff language model over words, learned from the whole corpus and applied to it.
 
 A text is its words and one end; the first word follows the end of a text before it. The chance
-of a word after another is its discounted count in the training texts; the small counts are
-discounted by Good and Turing's estimate. What the discounts free in a context is left to the
-words never seen there, in proportion to their plain frequency, with a weight that makes the
-chances of each context add up to one exactly.
-
-The corpus holds nearly as many different pairs of words as words, so the pairs never travel one
-by one. Texts are packed in blocks of a few megabytes. A block asks once for the count of each of
-its words and pairs, in arrays of sorted hashes cut at fixed points; equal hashes of all blocks
-meet in one group, which answers every block in the order it asked. A word that is in every text
-is thus asked for once a block, and no group grows with how common a word is.
+of a word after the two words before it is its discounted count there in the training texts; the
+small counts are discounted by Good and Turing's estimate. What the discounts free in a context is
+left to the words never seen there, in proportion to their chance after one word less, and so on
+down to plain frequencies. The weight of each such step makes the chances of a context add up to
+one exactly.
+
+The corpus holds nearly as many different runs of words as words, so runs never travel one by one.
+Texts are packed in blocks of a few megabytes. A block asks once for the count of each of its
+runs, in arrays of sorted hashes cut at fixed points; equal hashes of all blocks meet in one
+group, which answers every block in the order it asked. The answers are kept in a table for each
+length. A word that is in every text is thus asked for once a block, and no group grows with how
+common a word is. Lengths follow one another: a run is no more frequent than the two shorter ones
+in it, and where one of these occurs once, its block knows the answer without asking.
 """
 
 from __future__ import annotations
@@ -32,7 +35,8 @@ SMALL_COUNTS = 5
 # What every word, and the unknown one, has on top of its count.
 ADDED = 0.1
 END = 1
-WORDS, PAIRS = 0, 1
+# The longest runs that are counted: a word and the two before it.
+ORDER = 3
 
 
 def _pack(batches: Iterator[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -54,12 +58,61 @@ class Distinct:
         self.place[order] = np.cumsum(new) - 1
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, Distinct, Distinct]:
-    """The text of each token, and the distinct tokens and pairs (token before, token)."""
+class Runs:
+    """The distinct runs of one length in a block.
+
+    ``end`` has the last token of each occurrence and ``at`` the run that ends at each token.
+    ``count`` (in all training texts), ``tested`` (whether any other text has it) and ``speaks``
+    (whether this block is the one to report it) are known once ``learn`` has the answers.
+    """
+
+    def __init__(self, token: np.ndarray, position: np.ndarray, training: np.ndarray, shorter: Runs | None):
+        if shorter is None:
+            self.length, self.end, hashes = 1, np.arange(len(token)), token
+        else:
+            # Runs start at the end of the text before theirs, at the earliest. As every text ends
+            # in the end token, the block's last token can stand before its first.
+            self.length = shorter.length + 1
+            self.end = np.flatnonzero(position >= self.length - 2)
+            hashes = mix(token[self.end] ^ mix(shorter.found.values[shorter.at[self.end - 1]]))
+        self.found = Distinct(hashes)
+        self.at = np.zeros(len(token), np.int64)
+        self.at[self.end] = self.found.place
+        self.last = self.end[self.found.example]
+        own = np.bincount(self.found.place, training[self.end], len(self.found.values)).astype(np.int64)
+        tested = np.bincount(self.found.place, ~training[self.end], len(own)) > 0
+        self.own = own * 2 + tested
+        self.asked = np.ones(len(own), bool)
+        if shorter is not None:
+            parts = shorter.at[self.last - 1], shorter.at[self.last]
+            most = np.minimum(*(shorter.count[p] for p in parts))
+            self.asked = (most > 1) | ((most == 1) & shorter.tested[parts[0]] & shorter.tested[parts[1]])
+
+    def learn(self, answers: list[bytes]) -> None:
+        answer = self.own * 2 + 1
+        answer[self.asked] = np.concatenate([_from_bytes(a, np.int64) for a in answers])
+        self.count, self.tested, self.speaks = answer >> 2, answer & 2 > 0, answer & 1 > 0
+
+
+def _runs(batch: pa.RecordBatch, i: int, order: int) -> tuple[np.ndarray, list[Runs]]:
+    """The text of each token of block ``i``, and its runs up to ``order``; those with answers have learned them."""
+    texts = batch.column("text")[i].values
     words = find_words(texts)
     token = np.insert(words.hashes(), words.first()[1:], np.uint64(END))
-    # Every text ends in the end token, so that is also what stands before each first word.
-    return np.repeat(np.arange(len(texts)), words.per_row + 1), Distinct(token), Distinct(mix(token ^ mix(np.roll(token, 1))))
+    n = words.per_row + 1
+    text = np.repeat(np.arange(len(texts)), n)
+    position = np.arange(len(token)) - np.repeat(np.cumsum(n) - n, n)
+    training = batch.column("training")[i].values.to_numpy(zero_copy_only=False).astype(bool)[text]
+    answers = {length: [] for length in range(1, order + 1)}
+    if "answers" in batch.schema.names:
+        for a in batch.column("answers")[i].as_py():
+            answers[a["length"]].append(a["answer"])
+    runs = []
+    for length in answers:
+        runs.append(Runs(token, position, training, runs[-1] if runs else None))
+        if answers[length]:
+            runs[-1].learn(answers[length])
+    return text, runs
 
 
 def _to_bytes(values: np.ndarray) -> bytes:
@@ -72,22 +125,24 @@ def _from_bytes(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(size, len(data) // size).T.copy().view(kind)[:, 0]
 
 
-def _ask(bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Each block's distinct words and pairs, in ``2 ** bits`` parts by hash, with their counts in its training texts."""
+def _ask(length: int, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each block's distinct runs of ``length``, in ``2 ** bits`` parts by hash, with their counts in its training texts.
+
+    The lowest bit of a count tells whether another text has the run. ``alone`` is the number of
+    training runs that need no answer, since they occur once.
+    """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, block in enumerate(batch.column("block").to_pylist()):
-                text, words, pairs = _tokens(batch.column("text")[i].values)
-                training = batch.column("training")[i].values.to_numpy(zero_copy_only=False).astype(float)[text]
-                rows = []
-                for kind, found in ((WORDS, words), (PAIRS, pairs)):
-                    n = np.bincount(found.place, training).astype(np.uint32)
-                    part = (found.values >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(n), np.int64)
-                    cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(n))
-                    rows += [(block, kind, int(part[a]), _to_bytes(np.diff(found.values[a:b], prepend=np.uint64(0))), _to_bytes(n[a:b]))
-                             for a, b in zip(cuts, cuts[1:])]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["block", "kind", "part", "asked", "n"])
+                runs = _runs(batch, i, length)[1][-1]
+                values, own = runs.found.values[runs.asked], runs.own[runs.asked].astype(np.uint32)
+                part = (values >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(own), np.int64)
+                cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(own))
+                rows = [(block, int(part[a]), _to_bytes(np.diff(values[a:b], prepend=np.uint64(0))), _to_bytes(own[a:b]), 0) for a, b in zip(cuts, cuts[1:])]
+                # An empty question lets a block without others report, too.
+                rows.append((block, block % (1 << bits), b"", b"", int((runs.own[~runs.asked] > 1).sum())))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["block", "part", "asked", "n", "alone"])
 
     return ask
 
@@ -95,24 +150,27 @@ def _ask(bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
 def _answer(group: pa.Table) -> pa.Table:
     """The count of every hash of a part over all blocks, for each block in the order it asked.
 
-    The lowest bit of an answer tells one of the blocks that asked to speak for the pair. The
-    first row also says how many tokens and distinct ones there are, and how many have each small count.
+    The two lowest bits of an answer tell whether a text outside the training has the run, and
+    one of the blocks that asked to speak for it. The first row also says how many runs and
+    distinct ones there are, and how many have each small count.
     """
     asked = [np.cumsum(_from_bytes(a, np.uint64), dtype=np.uint64) for a in group.column("asked").to_pylist()]
     n = np.concatenate([_from_bytes(a, np.uint32) for a in group.column("n").to_pylist()])
     found = Distinct(np.concatenate(asked))
-    total = np.bincount(found.place, n).astype(np.int64)
-    answer = total[found.place] * 2
+    total = np.bincount(found.place, n >> 1, len(found.values)).astype(np.int64)
+    tested = np.bincount(found.place, n & 1, len(found.values)) > 0
+    answer = (total * 4 + tested * 2)[found.place]
     answer[found.example] += 1
     ends = np.cumsum([len(a) for a in asked])
     small = np.bincount(np.minimum(total, SMALL_COUNTS + 2), minlength=SMALL_COUNTS + 3)[1:-1]
-    summary = [[int(total.sum()), int((total > 0).sum()), *small.tolist()]] + [None] * (len(asked) - 1)
-    return pa.table({"block": group.column("block"), "kind": group.column("kind"), "part": group.column("part"),
+    alone = sum(group.column("alone").to_pylist())
+    summary = [[int(total.sum()) + alone, int((total > 0).sum()) + alone, int(small[0]) + alone, *small[1:].tolist()]] + [None] * (len(asked) - 1)
+    return pa.table({"block": group.column("block"), "part": group.column("part"),
                      "answer": pa.array([_to_bytes(a) for a in np.split(answer, ends[:-1])], pa.binary()), "summary": pa.array(summary, pa.list_(pa.int64()))})
 
 
 def discounts(types: dict[int, int]) -> list[float]:
-    """The factor for counts 1 to ``SMALL_COUNTS``, from how many pairs have each count.
+    """The factor for counts 1 to ``SMALL_COUNTS``, from how many runs have each count.
 
     Where the corpus is too small for Good and Turing's estimate to lie between 0 and 1, half
     an occurrence is taken off instead.
@@ -127,47 +185,44 @@ def discounts(types: dict[int, int]) -> list[float]:
     return out
 
 
-def _score(tokens: int, distinct: int, factors: list[float]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _score(tokens: int, distinct: int, factors: list[list[float]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Each text's sums, but for the weights of the contexts that it backs off from, which are listed.
 
-    Further rows hold what the pairs that a block speaks for add to each context: the occurrences
-    that discounts free, and the plain chance of the words seen there.
+    ``factors`` has the discounts of each length from two on. Further rows hold what the runs that
+    a block speaks for add to each context: the occurrences that discounts free, and the chance
+    that the words seen there have after one word less. Only contexts in texts outside the
+    training are reported, since no other text backs off.
     """
-    kept = np.array([1.0, *factors, 1.0])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                text, words, pairs = _tokens(batch.column("text")[i].values)
-                answers = {WORDS: [], PAIRS: []}
-                for a in batch.column("answers")[i].as_py():
-                    answers[a["kind"]].append(_from_bytes(a["answer"], np.int64))
-                word_count, answer = np.concatenate(answers[WORDS]) >> 1, np.concatenate(answers[PAIRS])
-                pair_count = answer >> 1
-                chance = (word_count + ADDED) / (tokens + ADDED * (distinct + 1))
-                factor = kept[np.minimum(pair_count, SMALL_COUNTS + 1)]
-                context = np.roll(words.place, 1)
-
-                # One occurrence a context is set aside, so that there is always something left for unseen words.
-                first = pairs.example
-                base = np.log10(chance)
-                with np.errstate(divide="ignore"):
-                    log = np.where(pair_count > 0, np.log10(pair_count * factor), base[words.place[first]]) - np.log10(word_count[context[first]] + 1)
-                sums = lambda values: np.bincount(text, values)
+                text, (words, *longer) = _runs(batch, i, len(factors) + 1)
                 n_tokens = np.bincount(text)
-                off = np.flatnonzero((pair_count[pairs.place] == 0) & (word_count[context] > 0))
-                ends = np.append(0, np.cumsum(np.bincount(text[off], minlength=len(n_tokens)))).astype(np.int32)
-                n = len(n_tokens)
-                yield _rows(n, row=batch.column("row")[i].values, n_tokens=n_tokens, n_known=sums(word_count[words.place] > 0).astype(np.int64),
-                            base_score=sums(base[words.place]), partial=sums(log[pairs.place]),
-                            backed_off=pa.ListArray.from_arrays(ends, pa.array(words.values[context[off]].view(np.int64))))
-
-                own = np.flatnonzero((answer & 1 > 0) & (pair_count > 0))
-                if len(own):
-                    of = Distinct(context[first[own]])
-                    yield _rows(len(of.values), context=words.values[of.values].view(np.int64),
-                                freed=np.bincount(of.place, (pair_count * (1 - factor))[own]),
-                                covered=np.bincount(of.place, chance[words.place[first[own]]]))
+                sums = lambda values: np.bincount(text, values)
+                chance = ((words.count + ADDED) / (tokens + ADDED * (distinct + 1)))[words.at]
+                base_score, off = sums(np.log10(chance)), []
+                shorter = words
+                for runs, discount in zip(longer, factors):
+                    kept = np.array([0.0, *discount, 1.0])[np.minimum(runs.count, SMALL_COUNTS + 1)] * runs.count
+                    own = np.flatnonzero(runs.speaks & (runs.count > 0) & shorter.tested[shorter.at[runs.last - 1]])
+                    if len(own):
+                        of = Distinct(shorter.at[runs.last[own] - 1])
+                        yield _rows(len(of.values), context=shorter.found.values[of.values].view(np.int64),
+                                    freed=np.bincount(of.place, (runs.count - kept)[own]), covered=np.bincount(of.place, chance[runs.last[own]]))
+
+                    # One occurrence a context is set aside, so that there is always something left for unseen words.
+                    context, kept = shorter.at[runs.end - 1], kept[runs.found.place]
+                    chance[runs.end] = np.where(kept > 0, kept, chance[runs.end]) / (shorter.count[context] + 1)
+                    missed = (kept == 0) & (shorter.count[context] > 0)
+                    off.append((text[runs.end[missed]], shorter.found.values[context[missed]]))
+                    shorter = runs
+
+                of_text, contexts = (np.concatenate(c) for c in zip(*off))
+                ends = np.append(0, np.cumsum(np.bincount(of_text, minlength=len(n_tokens)))).astype(np.int32)
+                yield _rows(len(n_tokens), row=batch.column("row")[i].values, n_tokens=n_tokens, n_known=sums(words.count[words.at] > 0).astype(np.int64),
+                            base_score=base_score, partial=sums(np.log10(chance)),
+                            backed_off=pa.ListArray.from_arrays(ends, pa.array(contexts[np.argsort(of_text, kind="stable")].view(np.int64))))
 
     return score
 
@@ -198,13 +253,14 @@ def _short_lived_shuffles(spark: SparkSession):
         spark.conf.unset(key) if before is None else spark.conf.set(key, before)
 
 
-def score_documents(docs: DataFrame, training: Column, doc_id: str = "doc_id") -> DataFrame:
+def score_documents(docs: DataFrame, training: Column, doc_id: str = "doc_id", order: int = ORDER) -> DataFrame:
     """The logarithm of every text's probability, under a model of the texts where ``training`` holds.
 
-    Returns one row per row of ``docs``: its id, ``training``, ``n_tokens`` (words, split at
-    ASCII white space after lower-casing A-Z, and the end), ``n_known`` (those in training
-    texts), ``train_tokens``, ``base_score`` (word frequencies alone) and ``score``. A null text
-    is empty, where ``training`` is null it is false, and repeated documents count each time.
+    The model looks at ``order`` words at a time, two or more. Returns one row per row of
+    ``docs``: its id, ``training``, ``n_tokens`` (words, split at ASCII white space after
+    lower-casing A-Z, and the end), ``n_known`` (those in training texts), ``train_tokens``,
+    ``base_score`` (word frequencies alone) and ``score``. A null text is empty, where
+    ``training`` is null it is false, and repeated documents count each time.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "ngram_model")
@@ -216,17 +272,20 @@ def score_documents(docs: DataFrame, training: Column, doc_id: str = "doc_id") -
             rows.mapInArrow(_pack, f"block long, row array<long>, id array<{id_type}>, training array<boolean>, text array<string>"), f"{folder}/blocks")
         # Half as many parts as blocks: a part then holds at most as many hashes as two blocks, at any size.
         bits = math.ceil(math.log2(max(packed.count() / 2, 1)))
-        asked = packed.select("block", "training", "text").mapInArrow(_ask(bits), "block long, kind long, part long, asked binary, n binary")
-        answers = materialize(
-            asked.groupBy("kind", "part").applyInArrow(_answer, "block long, kind long, part long, answer binary, summary array<long>"), f"{folder}/answers")
-        summary = {r.kind: r[1:] for r in answers.where("summary is not null").groupBy("kind").agg(
-            *[F.sum(F.col("summary")[i]) for i in range(SMALL_COUNTS + 3)]).collect()}
-        tokens, distinct = summary.get(WORDS, (0, 0))[:2]
-        factors = discounts(dict(enumerate(summary.get(PAIRS, ())[2:], 1)))
-
-        of_block = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("kind", "part", "answer"))).alias("answers"))
-        scored = materialize(
-            packed.select("block", "row", "text").join(of_block, "block").mapInArrow(_score(tokens, distinct, factors), SCORED_TYPES), f"{folder}/scored")
+        texts, answers, summaries = packed.select("block", "row", "training", "text"), None, []
+        informed = texts
+        for length in range(1, order + 1):
+            asked = informed.drop("row").mapInArrow(_ask(length, bits), "block long, part long, asked binary, n binary, alone long")
+            found = materialize(
+                asked.groupBy("part").applyInArrow(_answer, "block long, part long, answer binary, summary array<long>"), f"{folder}/counts/length={length}")
+            summaries.append(found.where("summary is not null").agg(
+                *[F.coalesce(F.sum(F.col("summary")[i]), F.lit(0)) for i in range(SMALL_COUNTS + 3)]).first())
+            found = found.select("block", F.lit(length).alias("length"), "part", "answer")
+            answers = found if answers is None else answers.union(found)
+            informed = texts.join(answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("length", "part", "answer"))).alias("answers")), "block")
+        tokens, distinct = summaries[0][:2]
+        factors = [discounts(dict(enumerate(s[2:], 1))) for s in summaries[1:]]
+        scored = materialize(informed.mapInArrow(_score(tokens, distinct, factors), SCORED_TYPES), f"{folder}/scored")
 
     weights = scored.where("context is not null").groupBy("context").agg(F.log10((F.sum("freed") + 1) / (1 - F.sum("covered"))).alias("weight"))
     backed_off = scored.where("row is not null").select("row", F.explode("backed_off").alias("context")).join(weights, "context").groupBy("row").agg(

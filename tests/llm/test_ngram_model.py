@@ -35,45 +35,49 @@ def test_base_scores_match_plain_counts(spark):
 class PlainModel:
     """The same model with dictionaries, one text after another."""
 
-    def __init__(self, texts):
-        runs = [tokens(t) for t in texts]
-        self.words = Counter(w for run in runs for w in run)
-        self.pairs = Counter(p for run in runs for p in zip([None, *run], run))
-        self.factors = discounts(Counter(self.pairs.values()))
-        self.total = sum(self.words.values()) + 0.1 * (len(self.words) + 1)
+    def __init__(self, texts, order):
+        self.order = order
+        self.runs = [Counter(r for text in texts for r in self.runs_of(text, n)) for n in range(1, order + 1)]
+        self.factors = [discounts(Counter(c.values())) for c in self.runs]
+        self.total = sum(self.runs[0].values()) + 0.1 * (len(self.runs[0]) + 1)
 
-    def plain(self, word):
-        return (self.words[word] + 0.1) / self.total
+    def runs_of(self, text, n):
+        run = [None, *tokens(text)]
+        return [tuple(run[i - n + 1 : i + 1]) for i in range(max(1, n - 1), len(run))]
 
-    def kept(self, pair):
-        n = self.pairs[pair]
-        return n * (self.factors[n - 1] if 0 < n <= len(self.factors) else 1)
+    def kept(self, run):
+        n, factors = self.runs[len(run) - 1][run], self.factors[len(run) - 1]
+        return n * (factors[n - 1] if 0 < n <= len(factors) else 1)
 
     def chance(self, context, word):
-        among = self.words[context] + 1
-        if self.pairs[context, word]:
-            return self.kept((context, word)) / among
-        seen = [w for c, w in self.pairs if c == context and self.pairs[c, w]]
-        left = 1 - sum(self.kept((context, w)) for w in seen) / among
-        return self.plain(word) * left / (1 - sum(map(self.plain, seen)))
+        if not context:
+            return (self.runs[0][word,] + 0.1) / self.total
+        among = self.runs[len(context) - 1][context] + 1
+        if self.runs[len(context)][*context, word]:
+            return self.kept((*context, word)) / among
+        seen = [r[-1] for r, n in self.runs[len(context)].items() if r[:-1] == context and n]
+        left = 1 - sum(self.kept((*context, w)) for w in seen) / among
+        return self.chance(context[1:], word) * left / (1 - sum(self.chance(context[1:], w) for w in seen))
 
     def score(self, text):
-        run = tokens(text)
-        return sum(math.log10(self.chance(c, w)) for c, w in zip([None, *run], run))
+        run = [None, *tokens(text)]
+        return sum(math.log10(self.chance(tuple(run[max(0, i - self.order + 1) : i]), run[i])) for i in range(1, len(run)))
 
 
-@pytest.mark.parametrize("block_bytes", [1, 100, 1 << 24])
-def test_scores_match_a_plain_model_whose_chances_add_up_to_one(spark, monkeypatch, block_bytes):
+@pytest.mark.parametrize("order, block_bytes", [(3, 1), (3, 100), (3, 1 << 24), (2, 100), (4, 100)])
+def test_scores_match_a_plain_model_whose_chances_add_up_to_one(spark, monkeypatch, order, block_bytes):
     draw = random.Random(3)
     texts = [" ".join(draw.choice("aaaabbbccdefgh") * draw.randint(1, 2) for _ in range(draw.randint(0, 30))) for _ in range(60)]
     texts += [None, "", "never seen words", "a never a", "the " * 3000, texts[0], texts[0]]
     training = [i % 4 != 0 for i in range(len(texts))]
-    model = PlainModel([t for t, known in zip(texts, training) if known])
-    for context in [*model.words, "unknown"]:
-        assert sum(model.chance(context, w) for w in [*model.words, "unknown"]) == pytest.approx(1, abs=1e-9)
+    model = PlainModel([t for t, known in zip(texts, training) if known], order)
+    words = [w for w, in model.runs[0]] + ["unknown"]
+    for context in [*list(model.runs[order - 2])[:50], ("unknown",) * (order - 1)]:
+        if order == 2 or context[-1] is not None:
+            assert sum(model.chance(context, w) for w in words) == pytest.approx(1, abs=1e-9)
     monkeypatch.setattr(ngram_model, "_pack", partial(ngram_model._pack, size=block_bytes))
     docs = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "doc_id string, text string").repartition(3)
-    got = {int(r.doc_id): r.score for r in score_documents(docs, F.col("doc_id").cast("int") % 4 != 0).collect()}
+    got = {int(r.doc_id): r.score for r in score_documents(docs, F.col("doc_id").cast("int") % 4 != 0, order=order).collect()}
     assert got == {i: pytest.approx(model.score(t), rel=1e-9) for i, t in enumerate(texts)}
 
 
