@@ -12,8 +12,8 @@ Texts are packed in blocks of a few megabytes. A block asks once for the count o
 runs, in arrays of sorted hashes cut at fixed points; equal hashes of all blocks meet in one
 group, which answers every block in the order it asked. The answers are kept in a table for each
 length. A word that is in every text is thus asked for once a block, and no group grows with how
-common a word is. Lengths follow one another: a run is no more frequent than the two shorter ones
-in it, and where one of these occurs once, its block knows the answer without asking.
+common a word is. Runs of three follow when pairs are known: a run is no more frequent than the
+two shorter ones in it, and where one of these occurs once, its block knows the answer without asking.
 """
 
 from __future__ import annotations
@@ -21,15 +21,19 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.llm.words import BLOCK_BYTES, blocks, find_words, mix
+from flowsieve.llm.words import blocks, find_words, mix
 from flowsieve.session import materialize, new_run_dir
 
+# Every byte of a block takes about thirty more while its runs are counted.
+BLOCK_BYTES = 2 << 20
 # Counts up to this are discounted.
 SMALL_COUNTS = 5
 # What every word, and the unknown one, has on top of its count.
@@ -50,12 +54,17 @@ class Distinct:
     """The distinct values of an array in order, where each has an example, and each element's place among them."""
 
     def __init__(self, values: np.ndarray):
-        order = np.argsort(values)
+        # Sorting the upper bits with the places behind them is several times as fast as argsort.
+        places = np.uint64((1 << len(values).bit_length()) - 1)
+        order = (np.sort(values & ~places | np.arange(len(values), dtype=np.uint64)) & places).astype(np.int64)
         ordered = values[order]
+        if (ordered[1:] < ordered[:-1]).any():  # different values with equal upper bits
+            order = np.argsort(values)
+            ordered = values[order]
         new = np.append(True, ordered[1:] != ordered[:-1])[: len(values)]
-        self.values, self.example = ordered[new], order[new]
-        self.place = np.empty(len(values), np.int64)
-        self.place[order] = np.cumsum(new) - 1
+        self.values, self.example = ordered[new], order[new].astype(np.int32)
+        self.place = np.empty(len(values), np.int32)
+        self.place[order] = np.cumsum(new, dtype=np.int32) - 1
 
 
 class Runs:
@@ -68,51 +77,58 @@ class Runs:
 
     def __init__(self, token: np.ndarray, position: np.ndarray, training: np.ndarray, shorter: Runs | None):
         if shorter is None:
-            self.length, self.end, hashes = 1, np.arange(len(token)), token
+            self.length, self.end, hashes = 1, np.arange(len(token), dtype=np.int32), token
         else:
             # Runs start at the end of the text before theirs, at the earliest. As every text ends
             # in the end token, the block's last token can stand before its first.
             self.length = shorter.length + 1
-            self.end = np.flatnonzero(position >= self.length - 2)
+            self.end = np.flatnonzero(position >= self.length - 2).astype(np.int32)
             hashes = mix(token[self.end] ^ mix(shorter.found.values[shorter.at[self.end - 1]]))
         self.found = Distinct(hashes)
-        self.at = np.zeros(len(token), np.int64)
+        self.at = np.zeros(len(token), np.int32)
         self.at[self.end] = self.found.place
         self.last = self.end[self.found.example]
-        own = np.bincount(self.found.place, training[self.end], len(self.found.values)).astype(np.int64)
+        own = np.bincount(self.found.place, training[self.end], len(self.found.values)).astype(np.uint32)
         tested = np.bincount(self.found.place, ~training[self.end], len(own)) > 0
-        self.own = own * 2 + tested
+        self.own = own * np.uint32(2) + tested
         self.asked = np.ones(len(own), bool)
-        if shorter is not None:
+        if self.length > 2:  # words and pairs are asked for together
             parts = shorter.at[self.last - 1], shorter.at[self.last]
             most = np.minimum(*(shorter.count[p] for p in parts))
             self.asked = (most > 1) | ((most == 1) & shorter.tested[parts[0]] & shorter.tested[parts[1]])
 
     def learn(self, answers: list[bytes]) -> None:
-        answer = self.own * 2 + 1
+        answer = self.own.astype(np.int64) * 2 + 1
         answer[self.asked] = np.concatenate([_from_bytes(a, np.int64) for a in answers])
         self.count, self.tested, self.speaks = answer >> 2, answer & 2 > 0, answer & 1 > 0
 
 
-def _runs(batch: pa.RecordBatch, i: int, order: int) -> tuple[np.ndarray, list[Runs]]:
-    """The text of each token of block ``i``, and its runs up to ``order``; those with answers have learned them."""
-    texts = batch.column("text")[i].values
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of each token, its text and its position there."""
     words = find_words(texts)
-    token = np.insert(words.hashes(), words.first()[1:], np.uint64(END))
     n = words.per_row + 1
-    text = np.repeat(np.arange(len(texts)), n)
-    position = np.arange(len(token)) - np.repeat(np.cumsum(n) - n, n)
+    token = np.insert(words.hashes(), words.first()[1:], np.uint64(END))
+    return token, np.repeat(np.arange(len(texts), dtype=np.int32), n), (np.arange(len(token)) - np.repeat(np.cumsum(n) - n, n)).astype(np.int32)
+
+
+def _runs(batch: pa.RecordBatch, i: int, order: int) -> tuple[np.ndarray, Iterator[Runs]]:
+    """The text of each token of block ``i``, and its runs of each length up to ``order``; those with answers have learned them."""
+    token, text, position = _tokens(batch.column("text")[i].values)
     training = batch.column("training")[i].values.to_numpy(zero_copy_only=False).astype(bool)[text]
     answers = {length: [] for length in range(1, order + 1)}
     if "answers" in batch.schema.names:
         for a in batch.column("answers")[i].as_py():
             answers[a["length"]].append(a["answer"])
-    runs = []
-    for length in answers:
-        runs.append(Runs(token, position, training, runs[-1] if runs else None))
-        if answers[length]:
-            runs[-1].learn(answers[length])
-    return text, runs
+
+    def runs() -> Iterator[Runs]:
+        found = None
+        for length in answers:
+            found = Runs(token, position, training, found)
+            if answers[length]:
+                found.learn(answers[length])
+            yield found
+
+    return text, runs()
 
 
 def _to_bytes(values: np.ndarray) -> bytes:
@@ -125,8 +141,8 @@ def _from_bytes(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(size, len(data) // size).T.copy().view(kind)[:, 0]
 
 
-def _ask(length: int, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Each block's distinct runs of ``length``, in ``2 ** bits`` parts by hash, with their counts in its training texts.
+def _ask(lengths: tuple[int, ...], bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each block's distinct runs of these lengths, in ``2 ** bits`` parts by hash, with their counts in its training texts.
 
     The lowest bit of a count tells whether another text has the run. ``alone`` is the number of
     training runs that need no answer, since they occur once.
@@ -135,14 +151,16 @@ def _ask(length: int, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, block in enumerate(batch.column("block").to_pylist()):
-                runs = _runs(batch, i, length)[1][-1]
-                values, own = runs.found.values[runs.asked], runs.own[runs.asked].astype(np.uint32)
-                part = (values >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(own), np.int64)
-                cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(own))
-                rows = [(block, int(part[a]), _to_bytes(np.diff(values[a:b], prepend=np.uint64(0))), _to_bytes(own[a:b]), 0) for a, b in zip(cuts, cuts[1:])]
-                # An empty question lets a block without others report, too.
-                rows.append((block, block % (1 << bits), b"", b"", int((runs.own[~runs.asked] > 1).sum())))
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["block", "part", "asked", "n", "alone"])
+                rows = []
+                for runs in islice(_runs(batch, i, lengths[-1])[1], lengths[0] - 1, None):
+                    values, own = runs.found.values[runs.asked], runs.own[runs.asked]
+                    part = (values >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(own), np.int64)
+                    cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(own))
+                    rows += [(block, runs.length, int(part[a]), _to_bytes(np.diff(values[a:b], prepend=np.uint64(0))), _to_bytes(own[a:b]), 0)
+                             for a, b in zip(cuts, cuts[1:])]
+                    # An empty question lets a block without others report, too.
+                    rows.append((block, runs.length, block % (1 << bits), b"", b"", int((runs.own[~runs.asked] > 1).sum())))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["block", "length", "part", "asked", "n", "alone"])
 
     return ask
 
@@ -165,7 +183,7 @@ def _answer(group: pa.Table) -> pa.Table:
     small = np.bincount(np.minimum(total, SMALL_COUNTS + 2), minlength=SMALL_COUNTS + 3)[1:-1]
     alone = sum(group.column("alone").to_pylist())
     summary = [[int(total.sum()) + alone, int((total > 0).sum()) + alone, int(small[0]) + alone, *small[1:].tolist()]] + [None] * (len(asked) - 1)
-    return pa.table({"block": group.column("block"), "part": group.column("part"),
+    return pa.table({"block": group.column("block"), "length": group.column("length"), "part": group.column("part"),
                      "answer": pa.array([_to_bytes(a) for a in np.split(answer, ends[:-1])], pa.binary()), "summary": pa.array(summary, pa.list_(pa.int64()))})
 
 
@@ -197,19 +215,22 @@ def _score(tokens: int, distinct: int, factors: list[list[float]]) -> Callable[[
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                text, (words, *longer) = _runs(batch, i, len(factors) + 1)
+                text, longer = _runs(batch, i, len(factors) + 1)
+                words = next(longer)
                 n_tokens = np.bincount(text)
                 sums = lambda values: np.bincount(text, values)
                 chance = ((words.count + ADDED) / (tokens + ADDED * (distinct + 1)))[words.at]
-                base_score, off = sums(np.log10(chance)), []
+                known, base_score, off = sums(words.count[words.at] > 0), sums(np.log10(chance)), []
                 shorter = words
+                del words
                 for runs, discount in zip(longer, factors):
                     kept = np.array([0.0, *discount, 1.0])[np.minimum(runs.count, SMALL_COUNTS + 1)] * runs.count
                     own = np.flatnonzero(runs.speaks & (runs.count > 0) & shorter.tested[shorter.at[runs.last - 1]])
                     if len(own):
-                        of = Distinct(shorter.at[runs.last[own] - 1])
-                        yield _rows(len(of.values), context=shorter.found.values[of.values].view(np.int64),
-                                    freed=np.bincount(of.place, (runs.count - kept)[own]), covered=np.bincount(of.place, chance[runs.last[own]]))
+                        of = shorter.at[runs.last[own] - 1]
+                        contexts = np.flatnonzero(np.bincount(of))
+                        yield _rows(len(contexts), context=shorter.found.values[contexts].view(np.int64),
+                                    freed=np.bincount(of, (runs.count - kept)[own])[contexts], covered=np.bincount(of, chance[runs.last[own]])[contexts])
 
                     # One occurrence a context is set aside, so that there is always something left for unseen words.
                     context, kept = shorter.at[runs.end - 1], kept[runs.found.place]
@@ -220,7 +241,7 @@ def _score(tokens: int, distinct: int, factors: list[list[float]]) -> Callable[[
 
                 of_text, contexts = (np.concatenate(c) for c in zip(*off))
                 ends = np.append(0, np.cumsum(np.bincount(of_text, minlength=len(n_tokens)))).astype(np.int32)
-                yield _rows(len(n_tokens), row=batch.column("row")[i].values, n_tokens=n_tokens, n_known=sums(words.count[words.at] > 0).astype(np.int64),
+                yield _rows(len(n_tokens), row=batch.column("row")[i].values, n_tokens=n_tokens, n_known=known.astype(np.int64),
                             base_score=base_score, partial=sums(np.log10(chance)),
                             backed_off=pa.ListArray.from_arrays(ends, pa.array(contexts[np.argsort(of_text, kind="stable")].view(np.int64))))
 
@@ -241,16 +262,21 @@ def _rows(n: int, **columns) -> pa.RecordBatch:
         [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n, f.type) for f in SCORED], schema=SCORED)
 
 
+# Each query's shuffle files go when it ends, as later steps read only the tables written here;
+# and a worker gets one block at a time, not thousands.
+SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", "spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES)}
+
+
 @contextmanager
-def _short_lived_shuffles(spark: SparkSession):
-    """Let Spark delete each query's shuffle files when it ends; the tables written here are all that later steps read."""
-    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "true")
+def _settings(spark: SparkSession):
+    before = {key: spark.conf.get(key, None) for key in SETTINGS}
+    for key, value in SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def score_documents(docs: DataFrame, training: Column, doc_id: str = "doc_id", order: int = ORDER) -> DataFrame:
@@ -264,27 +290,28 @@ def score_documents(docs: DataFrame, training: Column, doc_id: str = "doc_id", o
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "ngram_model")
-    with _short_lived_shuffles(spark):
+    with _settings(spark):
         rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("id"), F.coalesce(training, F.lit(False)).alias("training"),
                            F.col("text").cast("string").alias("text"))
         id_type = rows.schema["id"].dataType.simpleString()
         packed = materialize(
             rows.mapInArrow(_pack, f"block long, row array<long>, id array<{id_type}>, training array<boolean>, text array<string>"), f"{folder}/blocks")
-        # Half as many parts as blocks: a part then holds at most as many hashes as two blocks, at any size.
-        bits = math.ceil(math.log2(max(packed.count() / 2, 1)))
-        texts, answers, summaries = packed.select("block", "row", "training", "text"), None, []
-        informed = texts
-        for length in range(1, order + 1):
-            asked = informed.drop("row").mapInArrow(_ask(length, bits), "block long, part long, asked binary, n binary, alone long")
-            found = materialize(
-                asked.groupBy("part").applyInArrow(_answer, "block long, part long, answer binary, summary array<long>"), f"{folder}/counts/length={length}")
-            summaries.append(found.where("summary is not null").agg(
-                *[F.coalesce(F.sum(F.col("summary")[i]), F.lit(0)) for i in range(SMALL_COUNTS + 3)]).first())
-            found = found.select("block", F.lit(length).alias("length"), "part", "answer")
-            answers = found if answers is None else answers.union(found)
-            informed = texts.join(answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("length", "part", "answer"))).alias("answers")), "block")
-        tokens, distinct = summaries[0][:2]
-        factors = [discounts(dict(enumerate(s[2:], 1))) for s in summaries[1:]]
+        # A quarter as many parts as blocks: a part then holds at most as many hashes as four blocks, at any size.
+        bits = math.ceil(math.log2(max(packed.count() / 4, 1)))
+        texts = informed = packed.select("block", "row", "training", "text")
+        counts, summaries = [], {}
+        for lengths in [(1, 2), *((n,) for n in range(3, order + 1))]:
+            asked = informed.drop("row").mapInArrow(_ask(lengths, bits), "block long, length long, part long, asked binary, n binary, alone long")
+            counts.append(materialize(
+                asked.groupBy("length", "part").applyInArrow(_answer, "block long, length long, part long, answer binary, summary array<long>"),
+                f"{folder}/counts/{lengths[-1]}"))
+            summaries |= {r.length: r[1:] for r in counts[-1].where("summary is not null").groupBy("length").agg(
+                *[F.sum(F.col("summary")[i]) for i in range(SMALL_COUNTS + 3)]).collect()}
+            answers = reduce(DataFrame.union, counts).groupBy("block").agg(F.sort_array(F.collect_list(F.struct("length", "part", "answer"))).alias("answers"))
+            # Hashing the answers, which are smaller, spares sorting the texts.
+            informed = texts.join(answers.hint("shuffle_hash"), "block")
+        tokens, distinct = summaries.get(1, (0, 0))[:2]
+        factors = [discounts(dict(enumerate(summaries.get(n, ())[2:], 1))) for n in range(2, order + 1)]
         scored = materialize(informed.mapInArrow(_score(tokens, distinct, factors), SCORED_TYPES), f"{folder}/scored")
 
     weights = scored.where("context is not null").groupBy("context").agg(F.log10((F.sum("freed") + 1) / (1 - F.sum("covered"))).alias("weight"))
