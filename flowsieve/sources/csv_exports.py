@@ -3,8 +3,8 @@
 Each export file is its rows of ``(line_id, file_name, line_no, text)``; line 1 is the
 header. This module splits lines into cells with double-quote quoting, attaches each
 file's header to its data lines and flags ragged lines. Everything runs as column
-expressions; one join attaches the headers (one row per file), and Spark picks its kind by
-their size.
+expressions; one join attaches the headers (one row per file) without moving the lines, unless
+there are very many files.
 """
 
 from __future__ import annotations
@@ -16,6 +16,10 @@ from flowsieve.functions.names import clean_name_col, unique_names_col
 from flowsieve.schema import FEATURES
 from flowsieve.session import spread, table, work_root
 
+# Headers of this many files (some 6 KB each) are sent to every task. Those of more files are
+# joined by a shuffle, where Spark splits the lines of a file that is much larger than others.
+MAX_SENT_HEADERS = 10_000
+
 # A cell and the comma before it. Quotes count only at the start of a cell: up to the closing
 # one, commas belong to the cell, and what follows it is plain text.
 _CELL = r',("(?:[^"]++|"")*+(?:"[^,]*+)?|[^,]*+)'
@@ -117,6 +121,8 @@ def lines_with_headers(lines: DataFrame, heads: DataFrame | None = None) -> Data
     ``heads`` is the result of :func:`headers` when the caller already has it.
     """
     h = headers(lines) if heads is None else heads
+    if h.count() <= MAX_SENT_HEADERS:
+        h = F.broadcast(h)
     return data_lines(lines).join(h, "file_name").withColumn(
         "well_formed", F.col("n_cells") == F.col("n_header")
     )
