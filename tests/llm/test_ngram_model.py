@@ -89,6 +89,16 @@ def test_held_out_texts_gain_from_context(spark, data_root):
     assert sums.model > sums.base
 
 
+def test_stored_tables_stay_near_the_size_of_the_texts(spark, data_root, monkeypatch, tmp_path):
+    """Blocks of a task share most contexts, so each must not store its own figures for them."""
+    monkeypatch.setattr(ngram_model, "new_run_dir", lambda *_: str(tmp_path))
+    monkeypatch.setattr(ngram_model, "_pack", partial(ngram_model._pack, size=1 << 17))
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
+    score_documents(docs, F.col("doc_id") % 10 != 0)
+    stored = sum(f.stat().st_size for f in tmp_path.rglob("*.parquet"))
+    assert stored < 1.1 * docs.agg(F.sum(F.octet_length("text"))).first()[0]
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     row, = score_documents(docs, F.lit(False)).collect()
