op10_personal_data: search each text once per pattern, and only where it can match

Symptom: Finding personal data took far more CPU than reading the texts and matching five patterns should.
Evidence: Nearly all time was in the stage that matches. Texts with a match were searched several times over, as Spark worked out the list of matches anew at each use. Texts without "@", "+" or a digit were searched in full too, and the last words before a match were looked for from the start of the text.
Fix: Matches of each pattern get a column of their own, filled only if the text has the character that every match needs. The last words are looked for from the end. Patterns and results are the same.
Effect: at 0.6 GB of input CPU 805 -> 372 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 56 -> 13 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 5745 -> 1183 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 6.25 -> 6.25 GB, longest task 147 -> 29 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 0.6 GB of input CPU 429 -> 279 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -27,6 +27,7 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 # A token with a digit in it.
 IDENTIFIER = r"(?<!\S)(?=[^\s0-9]*+[0-9])\S++"
 KINDS = ["email", "ip", "card", "phone"]
+PATTERNS = dict(zip([*KINDS, "revealed"], [EMAIL, IP, CARD, PHONE, IDENTIFIER]))
 
 ROUNDS = 3
 # Distinct known identifiers that a context must introduce before it reveals others.
@@ -60,6 +61,12 @@ def _valid(kind: str, value: str) -> Column:
             .otherwise(True))
 
 
+def _may_match(kind: str, text: str) -> Column:
+    """Whether a text has a character that every match of the kind's pattern has; far cheaper to tell than a match."""
+    sign = {"email": "@", "phone": "+"}.get(kind)
+    return F.contains(text, F.lit(sign)) if sign else F.col(text).rlike("[0-9]")
+
+
 def trusted_contexts(edges: DataFrame, seeds: DataFrame, folder: str, rounds: int = ROUNDS) -> DataFrame:
     """Contexts that reliably introduce identifiers, from ``edges(context, value)``.
 
@@ -91,11 +98,13 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     """
     run = new_run_dir(docs.sparkSession, "personal_data")
     none = F.array().cast("array<struct<kind:string,rank:int,number:int,value:string,skipped:int,before:string>>")
-    patterns = zip([*KINDS, "revealed"], [EMAIL, IP, CARD, PHONE, IDENTIFIER])
+    # Values get columns of their own, as each is used several times and would be searched for as often.
+    values = {k: F.when(_may_match(k, "text"), F.regexp_extract_all("text", F.lit(p), F.lit(0))).alias(k) for k, p in PATTERNS.items()}
     found = materialize(
         docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("id"),
                     F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-        .select("row", "id", F.concat(*(F.coalesce(matches("text", k, i, p, last_words), none) for i, (k, p) in enumerate(patterns))).alias("found")),
+        .select("row", "id", "text", *values.values())
+        .select("row", "id", F.concat(*(F.coalesce(matches("text", k, i, p, last_words, F.col(k)), none) for i, (k, p) in enumerate(PATTERNS.items()))).alias("found")),
         f"{run}/found")
     first, second = words_before()
     spans = materialize(

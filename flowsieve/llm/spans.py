@@ -16,15 +16,17 @@ def _end(text: Column) -> Column:
     return F.right(text, F.lit(60))
 
 
-def matches(text: Column | str, kind: str, rank: int, pattern: str, end: Callable[[Column], Column] = _end) -> Column:
+def matches(text: Column | str, kind: str, rank: int, pattern: str, end: Callable[[Column], Column] = _end,
+            values: Column | None = None) -> Column:
     """Every match of a Java pattern, leftmost first, as an array.
 
     Each has its kind, the kind's rank (which orders spans of equal start), its number,
     its value, the length of the text since the match before it, and the ``end`` of that text,
-    by default its last 60 characters.
+    by default its last 60 characters. ``values`` are the matched texts, null or empty if there
+    are none, where an earlier step has them; otherwise the pattern is searched for here.
     """
     text = F.col(text) if isinstance(text, str) else text
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)) if values is None else values
     between = F.transform(F.split(text, pattern, -1), lambda x: F.struct(F.length(x).alias("skipped"), end(x).alias("before")))
     both = F.transform(F.arrays_zip(found.alias("value"), between.alias("between")), lambda x, i: F.struct(
         F.lit(kind).alias("kind"), F.lit(rank).alias("rank"), i.alias("number"), x["value"].alias("value"),
@@ -34,7 +36,8 @@ def matches(text: Column | str, kind: str, rank: int, pattern: str, end: Callabl
 
 def last_words(text: Column) -> Column:
     """The end of a text from the space before its last two words on; all of it if it has fewer."""
-    end = F.regexp_extract(text, r"\s\S+\s+\S+\s*\z", 0)
+    # The first part runs to the end and goes back from there, so that only the last words are tried.
+    end = F.regexp_extract(text, r"(?s)\A.*(\s\S++\s++\S++\s*+)\z", 1)
     return F.when(end != "", end).otherwise(text)
 
 

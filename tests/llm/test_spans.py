@@ -7,8 +7,12 @@ import os
 import random
 import re
 
+from pyspark.sql import functions as F
+
+from flowsieve.llm import personal_data
 from flowsieve.llm.credentials import find_secrets
 from flowsieve.llm.personal_data import find_personal_data, mask_spans
+from flowsieve.llm.spans import last_words
 
 A = re.ASCII
 SECRETS = [
@@ -67,6 +71,28 @@ def test_personal_data_matches_python(spark):
         assert set(r.base.split(",")) - {""} <= set(r["all"].split(","))
 
 
+def test_texts_are_searched_once_for_each_pattern(spark, monkeypatch):
+    plans, materialize = [], personal_data.materialize
+
+    def planned(df, *where):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return materialize(df, *where)
+
+    monkeypatch.setattr(personal_data, "materialize", planned)
+    find_personal_data(spark.range(1).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text")))
+    assert plans[0].count("regexp_extract_all(") == 5
+
+
+def test_last_words_start_at_the_space_before_them(spark):
+    rng = random.Random(5)
+    texts = ["".join(rng.choice(["a", "bc", "é😀", "7.", " ", "  ", "\n", "\t", "\u00a0"]) for _ in range(rng.randrange(12))) for _ in range(300)]
+    texts += ["a" * 50000, " " * 50000, "😀a" * 20000 + " b c ", "a b " * 20000]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", last_words(F.col("text")).alias("end"))
+    for r in rows.collect():
+        m = re.search(r"\s\S+\s+\S+\s*\Z", r.text[-50:], A)
+        assert r.end == (m[0] if m else r.text)
+
+
 def test_documents(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "odd", "documents.parquet"))
     texts = {r.doc_id: r.text for r in docs.collect()}
